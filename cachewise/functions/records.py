@@ -89,23 +89,27 @@ def _whole_number(v: Column, vtype: Column, lo: int, hi: int, empty_string: Colu
     return value, ok
 
 
-def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str = "") -> DataFrame:
-    """Add ``status`` and the seven posting fields decoded from the JSON text column ``payload``.
+_TMP = "__decode"
+_decode_cache: dict[tuple, tuple[Column, Column, dict[str, Column]]] = {}
 
-    ``status`` is ``ok``, ``null_record`` (null bytes or the literal ``null``) or ``malformed``;
-    fields are null unless the record is ok. An absent, null or empty-string seniority reads
-    as 0, and other absent or null fields stay null.
+
+def _decode_columns(payload: str, key: tuple) -> tuple[Column, Column, dict[str, Column]]:
+    """(staged struct, status, field values) expressions for one payload column.
+
+    Built once per Spark context and payload name: the expressions are unresolved, so
+    they can be reused by every DataFrame, and building them costs many JVM calls.
     """
+    if key in _decode_cache:
+        return _decode_cache[key]
     p = F.col(payload)
     parsed = F.from_json(p, _VARIANT_SCHEMA, _PARSE_OPTIONS)
     names = F.json_object_keys(p)
-    tmp = "__decode"
-    staged = df.withColumn(tmp, F.struct(parsed.alias("v"), names.alias("names")))
-    v = F.col(f"{tmp}.v")
+    staged = F.struct(parsed.alias("v"), names.alias("names"))
+    v = F.col(f"{_TMP}.v")
 
-    checks = [v.isNotNull(), v[_CORRUPT].isNull(), F.col(f"{tmp}.names").isNotNull()]
+    checks = [v.isNotNull(), v[_CORRUPT].isNull(), F.col(f"{_TMP}.names").isNotNull()]
     known = F.array(*[F.lit(f) for f in POSTING_FIELDS])
-    checks.append(F.forall(F.col(f"{tmp}.names"), lambda k: F.array_contains(known, k)))
+    checks.append(F.forall(F.col(f"{_TMP}.names"), lambda k: F.array_contains(known, k)))
     values = {}
     for f in TEXT_FIELDS:
         vt = F.call_function("schema_of_variant", v[f])
@@ -127,13 +131,28 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str =
         .when(is_ok, F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
-    out = staged.withColumn(f"{prefix}status", status)
-    for f in POSTING_FIELDS:
-        out = out.withColumn(
-            f"{prefix}{f}",
-            F.when(F.col(f"{prefix}status") == STATUS_OK, values[f]).cast(POSTING_SCHEMA[f].dataType),
-        )
-    return out.drop(tmp)
+    _decode_cache[key] = (staged, status, values)
+    return _decode_cache[key]
+
+
+def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str = "") -> DataFrame:
+    """Add ``status`` and the seven posting fields decoded from the JSON text column ``payload``.
+
+    ``status`` is ``ok``, ``null_record`` (null bytes or the literal ``null``) or ``malformed``;
+    fields are null unless the record is ok. An absent, null or empty-string seniority reads
+    as 0, and other absent or null fields stay null.
+    """
+    sc = df.sparkSession.sparkContext
+    staged, status, values = _decode_columns(payload, (payload, id(sc._jvm), sc.applicationId))
+    replaced = {f"{prefix}status", *[f"{prefix}{f}" for f in POSTING_FIELDS]}
+    kept = [F.col(c) for c in df.columns if c not in replaced]
+    with_status = df.select(*kept, staged.alias(_TMP)).select(*kept, F.col(_TMP), status.alias(f"{prefix}status"))
+    is_decoded = F.col(f"{prefix}status") == STATUS_OK
+    return with_status.select(
+        *kept,
+        F.col(f"{prefix}status"),
+        *[F.when(is_decoded, values[f]).cast(POSTING_SCHEMA[f].dataType).alias(f"{prefix}{f}") for f in POSTING_FIELDS],
+    )
 
 
 def encode_posting(*, prefix: str = "") -> Column:

@@ -126,13 +126,15 @@ class Enrichment:
 
     ``resolved`` has every input row with ``own_seniority``, ``resolution`` and the final
     ``seniority`` (null when failed); ``requests`` is the request plan; ``answers`` the
-    materialised service answers, one per requested key.
+    materialised service answers, one per requested key; ``answered`` the keys answered
+    non-zero, ``(cache_key, seniority, first_seq)``: the rows the cache log gains.
     """
 
     resolved: DataFrame
     requests: DataFrame
     answers: DataFrame
     summary: DataFrame
+    answered: DataFrame
 
 
 def enrich(
@@ -171,7 +173,10 @@ def enrich(
         .withColumn("seniority", level.cast("int"))
         .drop("entry", "answer", "first_seq")
     )
-    return Enrichment(resolved=resolved, requests=requests, answers=answers, summary=summary)
+    answered = requests.select("cache_key", "first_seq").join(
+        good.select("cache_key", F.col("answer").alias("seniority")), "cache_key"
+    )
+    return Enrichment(resolved=resolved, requests=requests, answers=answers, summary=summary, answered=answered)
 
 
 def rows_covered(

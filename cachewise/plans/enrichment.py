@@ -4,9 +4,9 @@ the result into output, rejects, cache answers and call statistics.
 :func:`enrich_messages` works on the posting topic (JSON payloads), :func:`enrich_typed`
 on already-typed postings (the archive, decoded file lines). Both return a
 :class:`RunResult` whose ``records`` hold one row per input record with its outcome.
-:func:`write_run` lands the records once, partitioned by outcome (``output`` and
-``reject`` are the two tables), then derives the cache answers and statistics from the
-landed rows. Every table sits in a ``batch_id=<n>`` folder that a rerun overwrites whole,
+:func:`write_run` lands the answers for the cache log, then the records once,
+partitioned by outcome (``output`` and ``reject`` are the two tables), then the
+statistics. Every table sits in a ``batch_id=<n>`` folder that a rerun overwrites whole,
 so a replay replaces and never doubles.
 """
 
@@ -98,8 +98,14 @@ class RunResult:
 
     @property
     def cache_updates(self) -> DataFrame:
-        """The non-zero service answers, one per answered key, with the id of its first miss."""
-        return self.records.filter(F.col("resolution") == "service").select("cache_key", "seniority", *self.id_cols)
+        """The non-zero service answers, one per answered key, with the id of its first miss
+        (the key's ``service`` row). Read from the per-key answers, not from the rows."""
+        a = self.enrichment.answered
+        if len(self.id_cols) == 1:
+            ids = [F.col("first_seq").alias(self.id_cols[0])]
+        else:
+            ids = [F.col(f"first_seq.{c}").alias(c) for c in self.id_cols]
+        return a.select("cache_key", F.col("seniority").cast("int").alias("seniority"), *ids)
 
     def stats(self, batch_id: int, records: DataFrame | None = None) -> DataFrame:
         """Call statistics of the run as one row (see :data:`STATS_COLUMNS`)."""
@@ -188,6 +194,23 @@ def enrich_messages(
     materialised once, since the plan reads them for the key summary and the final join.
     """
     decoded = materialize(with_decoded_payload(messages.select(id_col, payload, *carry), payload))
+    return enrich_decoded(
+        decoded, table, ask, id_col=id_col, max_record_bytes=max_record_bytes, split_rows=split_rows, carry=carry
+    )
+
+
+def enrich_decoded(
+    decoded: DataFrame,
+    table: DataFrame,
+    ask: Callable[[DataFrame], DataFrame],
+    *,
+    id_col: str = "msg_seq",
+    max_record_bytes: int | None = MAX_RECORD_BYTES,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    carry: Sequence[str] = (),
+) -> RunResult:
+    """:func:`enrich_messages` on messages already decoded (``status``, the posting fields
+    and the raw ``payload``)."""
     ok = decoded.filter(F.col("status") == STATUS_OK)
     keyed = ok.withColumn("cache_key", composite_key()).withColumn("request_id", url_request_id()).withColumn(
         "seq", F.col(id_col)
@@ -224,27 +247,41 @@ def enrich_typed(
     return RunResult(e, _records(e, not_decoded, id_cols, max_record_bytes, carry), tuple(id_cols))
 
 
-def write_run(result: RunResult, root: str, batch_id: int, *, produced_at: Column | None = None) -> DataFrame:
+def write_run(
+    result: RunResult,
+    root: str,
+    batch_id: int,
+    *,
+    produced_at: Column | None = None,
+    step_hook: Callable[[int, str], None] | None = None,
+) -> DataFrame:
     """Land a run under ``root`` as batch ``batch_id`` and return the landed records.
 
-    ``records/batch_id=<n>/outcome=output`` is the output table and ``outcome=reject`` the
-    rejects table, written in one pass. Then ``cache_log/batch_id=<n>`` gets the non-zero
-    answers and ``stats/batch_id=<n>`` the call statistics, both read from the landed
-    records. The service answers must already be stored.
+    First ``cache_log/batch_id=<n>/source=service`` gets the non-zero answers (so a
+    replay never asks for them again), then ``records/batch_id=<n>`` is written in one
+    pass, partitioned by ``outcome``: ``outcome=output`` is the output table and
+    ``outcome=reject`` the rejects table. Last come the call statistics in
+    ``stats/batch_id=<n>``. Every folder is overwritten whole. ``step_hook(batch_id,
+    step)`` is called after each step (``answers``, ``records``, ``stats``); it lets a
+    caller observe or interrupt the run. The service answers must already be stored.
     """
     root = root.rstrip("/")
     part = f"batch_id={batch_id}"
-    result.records.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/records/{part}")
-    landed = result.records.sparkSession.read.parquet(f"{root}/records/{part}")
+    hook = step_hook or (lambda b, s: None)
     ids = list(result.id_cols)
     seq_col = F.col(ids[0]).cast("bigint") if len(ids) == 1 else F.lit(None).cast("bigint")
-    landed.filter(F.col("resolution") == "service").select(
+    result.cache_updates.select(
         "cache_key",
         "seniority",
         seq_col.alias("msg_seq"),
         (produced_at if produced_at is not None else F.current_timestamp()).alias("produced_at"),
-    ).write.mode("overwrite").parquet(f"{root}/cache_log/{part}")
+    ).write.mode("overwrite").parquet(f"{root}/cache_log/{part}/source=service")
+    hook(batch_id, "answers")
+    result.records.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/records/{part}")
+    hook(batch_id, "records")
+    landed = result.records.sparkSession.read.parquet(f"{root}/records/{part}")
     run_stats(landed, result.enrichment.answers, batch_id).write.mode("overwrite").parquet(f"{root}/stats/{part}")
+    hook(batch_id, "stats")
     return landed
 
 

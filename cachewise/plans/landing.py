@@ -152,7 +152,7 @@ def warm_start_enrich(spark: SparkSession, folder: str, out_root: str | None = N
             F.current_timestamp().alias("produced_at"),
         )
     )
-    answers.write.mode("overwrite").parquet(f"{root}/cache_log/batch_id=0")
+    answers.drop("batch_id").write.mode("overwrite").parquet(f"{root}/cache_log/batch_id=0/source=service")
     warmed = latest_per_key(extended_log(context.cache_log(spark, folder), answers), order="order")
     run = posting_run(spark, folder, table=warmed)
     landed = write_run(run, root, 1)

@@ -170,7 +170,7 @@ def cache_write_back(spark: SparkSession, folder: str, out_root: str | None = No
     root = out_root or scratch_path(spark, "cache-write-back")
     run = posting_run(spark, folder)
     run.cache_updates.select("cache_key", "seniority", "msg_seq", F.current_timestamp().alias("produced_at")) \
-        .write.mode("overwrite").parquet(f"{root}/cache_log/batch_id=0")
+        .write.mode("overwrite").parquet(f"{root}/cache_log/batch_id=0/source=service")
     return spark.read.parquet(f"{root}/cache_log").select("cache_key", "seniority", "msg_seq")
 
 
