@@ -57,17 +57,17 @@ _INT_STRING = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
 _NULL_LITERAL = r"(?s)^[ \t\r\n]*null([^A-Za-z0-9_$].*)?$"
 
 
-def _whole_number(v: Column, vtype: Column, lo: int, hi: int, empty_string: Column) -> tuple[Column, Column]:
-    """(value, ok) of a numeric field given as a JSON number or an integer string.
-
-    Fractional numbers keep their integer part (truncation toward zero). Values outside
-    [lo, hi], booleans, objects, arrays and non-integer strings are not ok.
+def _whole_number(t: str, lo: int, hi: int) -> Column:
+    """The integer value of a numeric field from its staged columns ``{t}_type``,
+    ``{t}_text`` and ``{t}_double`` (null when it has none).
+
+    Integral and decimal JSON numbers and integer strings are converted exactly from
+    their text; fractional numbers keep their integer part (truncation toward zero);
+    doubles are range-checked against [lo, hi] before truncation. Booleans, objects,
+    arrays and non-integer strings have no value.
     """
-    text = v.cast("string")
-    as_double = F.call_function("try_variant_get", v, F.lit("$"), F.lit("double"))
+    vtype, text, as_double = F.col(f"{t}_type"), F.col(f"{t}_text"), F.col(f"{t}_double")
     str_int = F.regexp_extract(text, _INT_STRING, 1)
-    # Integral and decimal JSON numbers and integer strings are handled exactly as
-    # decimal text; doubles are range-checked before truncation.
     integral = (
         F.when(
             vtype.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | vtype.startswith("DECIMAL"),
@@ -81,57 +81,91 @@ def _whole_number(v: Column, vtype: Column, lo: int, hi: int, empty_string: Colu
             (F.floor(F.abs(as_double)) * F.signum(as_double)).cast("decimal(38,0)"),
         )
     )
-    in_range = integral.isNotNull() & (integral >= F.lit(lo)) & (integral <= F.lit(hi))
-    absent = vtype.isNull() | (vtype == "VOID")
-    is_empty_string = (vtype == "STRING") & (text == "")
-    ok = absent | is_empty_string | in_range
-    value = F.when(absent, F.lit(None)).when(is_empty_string, empty_string).when(in_range, integral)
-    return value, ok
+    return integral
 
 
 _TMP = "__decode"
-_decode_cache: dict[tuple, tuple[Column, Column, dict[str, Column]]] = {}
+_decode_cache: dict[tuple, list[list[Column]]] = {}
 
 
-def _decode_columns(payload: str, key: tuple) -> tuple[Column, Column, dict[str, Column]]:
-    """(staged struct, status, field values) expressions for one payload column.
+def _decode_stages(payload: str, prefix: str, key: tuple) -> list[list[Column]]:
+    """The decode as a chain of projections, each computing its values once per row.
 
-    Built once per Spark context and payload name: the expressions are unresolved, so
-    they can be reused by every DataFrame, and building them costs many JVM calls.
+    A single projection would repeat the type probes and conversions inside every CASE
+    branch that uses them (subexpression elimination does not reach into conditional
+    branches), so intermediate results are staged as columns. The expressions are
+    unresolved and reusable, so they are built once per Spark context.
     """
     if key in _decode_cache:
         return _decode_cache[key]
     p = F.col(payload)
-    parsed = F.from_json(p, _VARIANT_SCHEMA, _PARSE_OPTIONS)
-    names = F.json_object_keys(p)
-    staged = F.struct(parsed.alias("v"), names.alias("names"))
-    v = F.col(f"{_TMP}.v")
+    stage1 = [
+        F.from_json(p, _VARIANT_SCHEMA, _PARSE_OPTIONS).alias("__v"),
+        F.json_object_keys(p).alias("__names"),
+        (p.isNull() | p.rlike(_NULL_LITERAL)).alias("__null"),
+    ]
+    v = F.col("__v")
+    stage2 = [F.col("__v"), F.col("__names"), F.col("__null")]
+    for f in POSTING_FIELDS:
+        stage2.append(F.call_function("schema_of_variant", v[f]).alias(f"__{f}_type"))
+        stage2.append(v[f].cast("string").alias(f"__{f}_text"))
+    for f in ("seniority", "scraped_on"):
+        stage2.append(F.call_function("try_variant_get", v[f], F.lit("$"), F.lit("double")).alias(f"__{f}_double"))
+    sen_int = _whole_number("__seniority", _INT_MIN, _INT_MAX)
+    scr_int = _whole_number("__scraped_on", _LONG_MIN, _LONG_MAX)
+    stage3 = [F.col("__v"), F.col("__names"), F.col("__null")]
+    stage3 += [F.col(f"__{f}_type") for f in POSTING_FIELDS] + [F.col(f"__{f}_text") for f in POSTING_FIELDS]
+    stage3 += [sen_int.alias("__seniority_int"), scr_int.alias("__scraped_on_int")]
+
+    def number_ok(t: str, lo: int, hi: int) -> tuple[Column, Column, Column]:
+        vtype, text, n = F.col(f"{t}_type"), F.col(f"{t}_text"), F.col(f"{t}_int")
+        absent = vtype.isNull() | (vtype == "VOID")
+        empty = (vtype == "STRING") & (text == "")
+        in_range = n.isNotNull() & (n >= F.lit(lo)) & (n <= F.lit(hi))
+        return absent, empty, in_range
 
-    checks = [v.isNotNull(), v[_CORRUPT].isNull(), F.col(f"{_TMP}.names").isNotNull()]
     known = F.array(*[F.lit(f) for f in POSTING_FIELDS])
-    checks.append(F.forall(F.col(f"{_TMP}.names"), lambda k: F.array_contains(known, k)))
-    values = {}
+    checks = [
+        v.isNotNull(),
+        v[_CORRUPT].isNull(),
+        F.col("__names").isNotNull(),
+        F.forall(F.col("__names"), lambda k: F.array_contains(known, k)),
+    ]
     for f in TEXT_FIELDS:
-        vt = F.call_function("schema_of_variant", v[f])
+        vt = F.col(f"__{f}_type")
         checks.append(~(F.coalesce(vt.startswith("OBJECT") | vt.startswith("ARRAY"), F.lit(False))))
-        values[f] = v[f].cast("string")
-    sen_t = F.call_function("schema_of_variant", v["seniority"])
-    sen, sen_ok = _whole_number(v["seniority"], sen_t, _INT_MIN, _INT_MAX, F.lit(0))
-    scr_t = F.call_function("schema_of_variant", v["scraped_on"])
-    scr, scr_ok = _whole_number(v["scraped_on"], scr_t, _LONG_MIN, _LONG_MAX, F.lit(None))
-    checks += [sen_ok, scr_ok]
-    values["seniority"] = F.coalesce(sen.cast("int"), F.lit(0))
-    values["scraped_on"] = scr.cast("bigint")
-
+    s_abs, s_empty, s_ok = number_ok("__seniority", _INT_MIN, _INT_MAX)
+    c_abs, c_empty, c_ok = number_ok("__scraped_on", _LONG_MIN, _LONG_MAX)
+    checks += [s_abs | s_empty | s_ok, c_abs | c_empty | c_ok]
     is_ok = checks[0]
     for c in checks[1:]:
         is_ok = is_ok & F.coalesce(c, F.lit(False))
     status = (
-        F.when(p.isNull() | p.rlike(_NULL_LITERAL), F.lit(STATUS_NULL))
+        F.when(F.col("__null"), F.lit(STATUS_NULL))
         .when(is_ok, F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
-    _decode_cache[key] = (staged, status, values)
+    values = {f: F.col(f"__{f}_text") for f in TEXT_FIELDS}
+    values["seniority"] = F.when(s_ok, F.col("__seniority_int")).otherwise(F.lit(0)).cast("int")
+    values["scraped_on"] = F.when(c_ok, F.col("__scraped_on_int")).cast("bigint")
+    stage4 = [status.alias(f"{prefix}status")] + [values[f].alias(f"__{f}_value") for f in POSTING_FIELDS]
+    decoded = F.col(f"{prefix}status") == STATUS_OK
+    # The last stage is a generator: filters on the decoded columns (``status = 'ok'``)
+    # stay above it instead of being pushed down with every staged definition inlined.
+    stage5 = [
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col(f"{prefix}status").alias(f"{prefix}status"),
+                    *[
+                        F.when(decoded, F.col(f"__{f}_value")).cast(POSTING_SCHEMA[f].dataType).alias(f"{prefix}{f}")
+                        for f in POSTING_FIELDS
+                    ],
+                )
+            )
+        )
+    ]
+    _decode_cache[key] = [stage1, stage2, stage3, stage4, stage5]
     return _decode_cache[key]
 
 
@@ -143,16 +177,13 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", prefix: str =
     as 0, and other absent or null fields stay null.
     """
     sc = df.sparkSession.sparkContext
-    staged, status, values = _decode_columns(payload, (payload, id(sc._jvm), sc.applicationId))
+    stages = _decode_stages(payload, prefix, (payload, prefix, id(sc._jvm), sc.applicationId))
     replaced = {f"{prefix}status", *[f"{prefix}{f}" for f in POSTING_FIELDS]}
     kept = [F.col(c) for c in df.columns if c not in replaced]
-    with_status = df.select(*kept, staged.alias(_TMP)).select(*kept, F.col(_TMP), status.alias(f"{prefix}status"))
-    is_decoded = F.col(f"{prefix}status") == STATUS_OK
-    return with_status.select(
-        *kept,
-        F.col(f"{prefix}status"),
-        *[F.when(is_decoded, values[f]).cast(POSTING_SCHEMA[f].dataType).alias(f"{prefix}{f}") for f in POSTING_FIELDS],
-    )
+    out = df
+    for stage in stages:
+        out = out.select(*kept, *stage)
+    return out
 
 
 def encode_posting(*, prefix: str = "") -> Column:

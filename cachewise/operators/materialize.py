@@ -1,9 +1,9 @@
 """Computing a DataFrame once and cutting its lineage.
 
 Service answers are side effects: if two actions read the same lazy DataFrame, the
-service is called twice. :func:`materialize` writes the rows with a reliable checkpoint
-into the shared folder named by the session's ``spark.checkpoint.dir`` (never an
-executor-local copy), so lost executors do not force the calls to be repeated.
+service is called twice. :func:`materialize` writes the rows once as a table in the
+shared folder named by the session's ``spark.checkpoint.dir`` (never an executor-local
+copy), so later reads and lost executors do not repeat the calls.
 """
 
 from __future__ import annotations
@@ -35,10 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, store it in the checkpoint folder, and return a DataFrame that
-    reads the stored rows."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, store it as a Parquet table in the checkpoint folder, and
+    return a DataFrame that reads the stored rows.
+
+    A written table rather than ``Dataset.checkpoint``: an eager RDD checkpoint runs its
+    input twice (once to count, once to save), which would call the service twice."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
