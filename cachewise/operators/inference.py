@@ -100,21 +100,31 @@ class _CallPacer:
         self.starts.append(time.monotonic())
 
 
-def _pack_calls(batch: pd.DataFrame, batch_size: int) -> list[pd.DataFrame]:
-    """Split a batch of requests into calls of at most ``batch_size`` with distinct ids.
+def _pack_calls(request_ids: list, batch_size: int) -> list[list[int]]:
+    """Group row positions into calls of at most ``batch_size`` with distinct ids.
 
-    Requests sharing an id get different copy numbers, and a call only holds requests of
-    one copy number.
+    Requests sharing an id get different copy numbers (first, second, ... occurrence),
+    and a call only holds requests of one copy number, so ids never repeat in a call.
     """
-    ids = batch["request_id"].fillna("\u0000null")
-    copy_no = ids.groupby(ids).cumcount()
+    seen: dict = {}
+    layers: dict[int, list[int]] = {}
+    for i, rid in enumerate(request_ids):
+        copy_no = seen.get(rid, 0)
+        seen[rid] = copy_no + 1
+        layers.setdefault(copy_no, []).append(i)
     calls = []
-    for _, layer in batch.groupby(copy_no.values, sort=True):
-        for start in range(0, len(layer), batch_size):
-            calls.append(layer.iloc[start : start + batch_size])
+    for copy_no in sorted(layers):
+        rows = layers[copy_no]
+        calls.extend(rows[start : start + batch_size] for start in range(0, len(rows), batch_size))
     return calls
 
 
+_OUT_COLUMNS = [
+    "request_key", "request_id", "call_id", "call_size", "seniority",
+    "answered", "error", "call_started_at", "call_finished_at",
+]
+
+
 def _call_partitions(
     client_factory: Callable[[], ServiceClient],
     batch_size: int,
@@ -134,14 +144,15 @@ def _call_partitions(
                 continue
             if client is None:
                 client = client_factory()
-            rows = []
-            for call in _pack_calls(batch, batch_size):
+            keys = batch["request_key"].tolist()
+            ids = batch["request_id"].tolist()
+            companies = batch["company"].tolist()
+            titles = batch["title"].tolist()
+            out = {c: [] for c in _OUT_COLUMNS}
+            for call in _pack_calls(ids, batch_size):
                 call_id = (part << 32) | (attempt << 24) | n_calls
                 n_calls += 1
-                reqs = [
-                    {"uuid": rid, "company": c, "title": t}
-                    for rid, c, t in zip(call["request_id"], call["company"], call["title"], strict=True)
-                ]
+                reqs = [{"uuid": ids[i], "company": companies[i], "title": titles[i]} for i in call]
                 pacer.wait()
                 started = pd.Timestamp.now(tz="UTC")
                 error = None
@@ -151,24 +162,24 @@ def _call_partitions(
                     responses, error = [], f"{type(exc).__name__}: {exc}"
                 finished = pd.Timestamp.now(tz="UTC")
                 if len(reqs) == 1:
-                    by_id = {reqs[0]["uuid"]: responses[0]} if responses else {}
+                    by_id = {ids[call[0]]: responses[0]} if responses else {}
                 else:
                     by_id = {}
                     for r in responses:
                         by_id.setdefault(r.get("uuid"), r)
-                for key, rid in zip(call["request_key"], call["request_id"], strict=True):
-                    resp = by_id.get(rid)
+                for i in call:
+                    resp = by_id.get(ids[i])
                     level = None if resp is None or resp.get("seniority") is None else int(resp["seniority"])
-                    rows.append(
-                        (key, rid, call_id, len(reqs), level, resp is not None, error, started, finished)
-                    )
-            yield pd.DataFrame(
-                rows,
-                columns=[
-                    "request_key", "request_id", "call_id", "call_size", "seniority",
-                    "answered", "error", "call_started_at", "call_finished_at",
-                ],
-            ).astype({"seniority": "Int32"})
+                    out["request_key"].append(keys[i])
+                    out["request_id"].append(ids[i])
+                    out["call_id"].append(call_id)
+                    out["call_size"].append(len(call))
+                    out["seniority"].append(level)
+                    out["answered"].append(resp is not None)
+                    out["error"].append(error)
+                    out["call_started_at"].append(started)
+                    out["call_finished_at"].append(finished)
+            yield pd.DataFrame(out).astype({"seniority": "Int32", "call_id": "int64", "call_size": "int32"})
 
     return run
 
