@@ -22,6 +22,51 @@ from cachewise.plans import context
 from cachewise.sources import tables
 
 
+# Reference SQL (DuckDB, with each table registered as a view under its name) for the
+# queries that need no payload decoding.
+DUPLICATE_MESSAGES_SQL = """
+SELECT msg_seq, count(*)::BIGINT AS copies
+FROM job_messages
+GROUP BY msg_seq
+HAVING count(*) >= 2
+"""
+
+DEDUP_MESSAGES_SQL = """
+SELECT DISTINCT ON (msg_seq) msg_seq, topic_partition, msg_offset, msg_key, payload, produced_at
+FROM job_messages
+"""
+
+OFFSET_GAP_AUDIT_SQL = """
+SELECT topic_partition,
+       min(msg_offset) AS min_offset,
+       max(msg_offset) AS max_offset,
+       count(DISTINCT msg_offset)::BIGINT AS present,
+       (max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset))::BIGINT AS missing
+FROM job_messages
+GROUP BY topic_partition
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_seq) msg_seq, topic_partition, produced_at FROM job_messages),
+w AS (
+  SELECT *, max(produced_at) OVER (
+    PARTITION BY topic_partition ORDER BY msg_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) AS prior
+  FROM m
+)
+SELECT msg_seq, topic_partition, produced_at, (epoch_us(prior) - epoch_us(produced_at))::BIGINT AS lag_us
+FROM w
+WHERE produced_at < prior
+"""
+
+SKIP_OVERSIZED_SQL = """
+WITH m AS (SELECT DISTINCT ON (msg_seq) msg_seq, msg_key, payload FROM job_messages)
+SELECT msg_seq, (coalesce(strlen(msg_key), 0) + coalesce(strlen(payload), 0))::BIGINT AS total_bytes
+FROM m
+WHERE coalesce(strlen(msg_key), 0) + coalesce(strlen(payload), 0) > 1048576
+"""
+
+
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct message with its decode status and typed fields."""
     return context.decoded(spark, folder).select("msg_seq", "status", *POSTING_FIELDS)

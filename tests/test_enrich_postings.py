@@ -34,7 +34,7 @@ def _model(folder):
     return msgs, decoded, resolved, requests
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
