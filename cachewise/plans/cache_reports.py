@@ -27,6 +27,14 @@ def cache_log_source(spark: SparkSession, folder: str, rejects_dir: str | None =
     return tables.cache_log(msgs)
 
 
+def cache_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer-topic records the cache log leaves out, with the reason: ``null_key``,
+    ``malformed`` or ``null_record`` (the literal ``null``, which is not a tombstone)."""
+    return tables.cache_log_rejects(tables.cache_messages(spark, folder)).select(
+        "msg_seq", "cache_key", "reason", "payload", "produced_at"
+    )
+
+
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Last write per key wins; a tombstone as the last write removes the key."""
     return context.cache_table(spark, folder).select("cache_key", "seniority", "msg_seq")

@@ -59,8 +59,6 @@ def start_query(
         spark.conf.set(key, previous)
 
 
-_start = start_query
-
 
 # -- the decoded posting feed --------------------------------------------------------------
 
@@ -129,7 +127,7 @@ def start_file_source(files: DataFrame, *, root: str, checkpoint: str, trigger=N
             f"{root}/lines/batch_id={batch_id}"
         )
 
-    return _start(files, batch, checkpoint, trigger)
+    return start_query(files, batch, checkpoint, trigger)
 
 
 def start_file_enrichment(
@@ -172,13 +170,13 @@ def start_file_enrichment(
             f"{root}/landed/batch_id={batch_id}",
         )
 
-    return _start(files, batch, checkpoint, trigger)
+    return start_query(files, batch, checkpoint, trigger)
 
 
 # -- first-seen deduplication --------------------------------------------------------------
 
 
-def start_first_seen(messages: DataFrame, *, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_first_seen(messages: DataFrame, *, root: str, checkpoint: str, trigger=None, state_partitions: int | None = None) -> StreamingQuery:
     """Pass each posting on only the first time its uuid is seen, with no time limit.
 
     A streaming aggregate keeps the lowest ``msg_seq`` per uuid in the state store
@@ -195,7 +193,7 @@ def start_first_seen(messages: DataFrame, *, root: str, checkpoint: str, trigger
     def batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{root}/first_seen/batch_id={batch_id}")
 
-    return _start(firsts, batch, checkpoint, trigger, mode="update")
+    return start_query(firsts, batch, checkpoint, trigger, mode="update", state_partitions=state_partitions)
 
 
 def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +205,7 @@ def read_first_seen(spark: SparkSession, root: str) -> DataFrame:
 # -- hourly monitor ------------------------------------------------------------------------
 
 
-def start_hourly_counts(messages: DataFrame, *, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_hourly_counts(messages: DataFrame, *, root: str, checkpoint: str, trigger=None, state_partitions: int | None = None) -> StreamingQuery:
     """Per UTC hour of ``produced_at``: messages, decoded postings and distinct keys.
 
     No watermark: a late message still counts, and its hour's figures are revised. State
@@ -228,7 +226,7 @@ def start_hourly_counts(messages: DataFrame, *, root: str, checkpoint: str, trig
     def batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{root}/hourly/batch_id={batch_id}")
 
-    return _start(counts, batch, checkpoint, trigger, mode="update")
+    return start_query(counts, batch, checkpoint, trigger, mode="update", state_partitions=state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +244,7 @@ def read_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- the live cache table ------------------------------------------------------------------
 
 
-def start_cache_table(cache_messages: DataFrame, *, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_cache_table(cache_messages: DataFrame, *, root: str, checkpoint: str, trigger=None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the cache table current as the answer topic streams in.
 
     The state store holds, per key, the version with the highest ``msg_seq`` seen so far
@@ -267,7 +265,7 @@ def start_cache_table(cache_messages: DataFrame, *, root: str, checkpoint: str,
             F.when(F.col("v.seniority").isNull(), F.lit("delete")).otherwise(F.lit("upsert")).alias("op"),
         ).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
 
-    return _start(latest, batch, checkpoint, trigger, mode="update")
+    return start_query(latest, batch, checkpoint, trigger, mode="update", state_partitions=state_partitions)
 
 
 def read_cache_table(spark: SparkSession, root: str) -> DataFrame:
