@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cachewise.functions.keys import utc_day
-from cachewise.functions.records import MAX_RECORD_BYTES, encode_posting, record_bytes
 from cachewise.operators import enrich as ops
 from cachewise.operators.cache import extended_log, latest_per_key, merge_answers
 from cachewise.operators.inference import call_service
@@ -156,12 +155,10 @@ def file_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> D
 def enriched_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Keyed records of the output: key the composite key, value the posting JSON.
     Written as Parquet ``(msg_seq, key, value)`` to a folder (or a topic)."""
-    out = posting_run(spark, folder).output
-    records = out.select(
-        "msg_seq", F.col("cache_key").alias("key"), encode_posting().alias("value")
-    ).filter(record_bytes(F.col("key"), F.col("value")) <= F.lit(MAX_RECORD_BYTES))
+    from cachewise.streaming.sinks import keyed_records, write_folder
+
     target = out_dir or scratch_path(spark, "enriched-sink")
-    records.write.mode("overwrite").parquet(target)
+    write_folder(keyed_records(posting_run(spark, folder).output), target)
     return spark.read.parquet(target)
 
 
@@ -274,7 +271,7 @@ def request_savings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# -- the reference's per-posting dataflow, step by step -----------------------------------
+# -- the per-posting dataflow, one step at a time (lookup, apply, route, request, merge) --
 
 
 def cache_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
