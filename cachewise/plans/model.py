@@ -24,11 +24,11 @@ from cachewise.sources import tables
 def title_pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="folded", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=False)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    tf_words = HashingTF(inputCol="words", outputCol="f_words", numFeatures=1 << 16)
-    tf_pairs = HashingTF(inputCol="pairs", outputCol="f_pairs", numFeatures=1 << 16)
+    tf_words = HashingTF(inputCol="words", outputCol="f_words", numFeatures=1 << 14)
+    tf_pairs = HashingTF(inputCol="pairs", outputCol="f_pairs", numFeatures=1 << 14)
     features = VectorAssembler(inputCols=["f_words", "f_pairs"], outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", family="multinomial", maxIter=300, regParam=1e-4
+        featuresCol="features", labelCol="label", family="multinomial", maxIter=100, regParam=1e-4
     )
     return Pipeline(stages=[words, pairs, tf_words, tf_pairs, features, lr])
 

@@ -164,3 +164,11 @@ def test_cache_key_history(spark, folder):
             len(versions), sum(v is None for _, v in versions), sum(v == 0 for _, v in versions),
             versions[0][0], versions[-1][0], state,
         )
+
+
+def test_audit_sample_size_and_repeatability(spark, folder):
+    out_rows = postings.posting_run(spark, folder).output.count()
+    first = {r["msg_seq"] for r in postings.audit_sample(spark, folder).collect()}
+    again = {r["msg_seq"] for r in postings.audit_sample(spark, folder).collect()}
+    assert first == again
+    assert abs(len(first) - 0.01 * out_rows) <= 4 * (0.0099 * out_rows) ** 0.5
