@@ -193,8 +193,13 @@ def reject_retry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests a run would send, without calling the service."""
-    rows = context.keyed(spark, folder).withColumn("seq", F.col("msg_seq"))
+    """The requests a run would send, without calling the service. The decoded rows are
+    stored once, since both the key summary and the covered-row count read them."""
+    rows = materialize(
+        context.keyed(spark, folder)
+        .select("msg_seq", "cache_key", "request_id", "company", "title", "seniority")
+        .withColumn("seq", F.col("msg_seq"))
+    )
     summary = ops.summarize_keys(rows, "seq")
     plan = ops.plan_requests(summary, context.cache_table(spark, folder))
     return ops.rows_covered(rows, plan, summary, "seq")
