@@ -130,17 +130,33 @@ def duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+def late_messages(spark: SparkSession, folder: str, chunk: int = 1_000_000) -> DataFrame:
     """Messages produced earlier than some message before them in the same partition.
 
-    The running maximum is a window per topic partition ordered by ``msg_seq``; a
-    partition of a topic is an ordered log, and Spark's window sort spills, so this
-    streams through each partition once."""
-    m = context.messages(spark, folder, "topic_partition", "produced_at")
-    w = Window.partitionBy("topic_partition").orderBy("msg_seq").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("produced_at").over(w)
+    The running maximum of ``produced_at`` in ``msg_seq`` order is a prefix scan done in
+    two levels, so a topic partition holding a third of the topic never sits in one task:
+    messages are cut into chunks of ``chunk`` consecutive sequence numbers; each chunk's
+    maximum is an aggregate, a running maximum over the (few) chunks gives what came before
+    each chunk, and a window inside each chunk (at most ``chunk`` rows) finishes the scan."""
+    m = context.messages(spark, folder, "topic_partition", "produced_at").withColumn(
+        "_chunk", F.floor(F.col("msg_seq") / F.lit(chunk))
+    )
+    before_chunk = (
+        m.groupBy("topic_partition", "_chunk")
+        .agg(F.max("produced_at").alias("_chunk_max"))
+        .withColumn(
+            "_before",
+            F.max("_chunk_max").over(
+                Window.partitionBy("topic_partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .select("topic_partition", "_chunk", "_before")
+    )
+    within = Window.partitionBy("topic_partition", "_chunk").orderBy("msg_seq").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.max("produced_at").over(within), F.col("_before"))
     return (
-        m.withColumn("_prior", prior)
+        m.join(before_chunk, ["topic_partition", "_chunk"])
+        .withColumn("_prior", prior)
         .filter(F.col("produced_at") < F.col("_prior"))
         .select(
             "msg_seq",

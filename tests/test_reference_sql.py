@@ -38,3 +38,13 @@ def test_query_matches_reference_sql(spark, data_root, scale, name, query, sql):
     df = query(spark, folder).select(*cols)
     got = sorted(tuple(_norm(v) for v in row) for row in df.collect())
     assert got == expected
+
+
+def test_late_messages_same_with_many_chunks(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW job_messages AS SELECT * FROM read_parquet('{folder}/job_messages.parquet')")
+    expected = sorted(tuple(_norm(v) for v in row) for row in con.execute(topic_reports.LATE_MESSAGES_SQL).fetchall())
+    got = sorted(tuple(_norm(v) for v in row) for row in topic_reports.late_messages(spark, folder, chunk=37).collect())
+    assert got == expected
