@@ -56,7 +56,7 @@ def summarize_keys(rows: DataFrame, seq: str = "seq") -> DataFrame:
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, *, row_id: str, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, *, row_id: str, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Left-join rows to the cache table by key: ``cached_seniority`` is the key's latest
     level (0 included) or null without a live version. One row out per row in; keys with
     more than ``split_rows`` rows are salted on ``row_id``."""
@@ -143,7 +143,7 @@ def enrich(
     ask: Callable[[DataFrame], DataFrame],
     *,
     seq: str = "seq",
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
 ) -> Enrichment:
     """Resolve every row against the cache ``table`` (``latest_per_key`` output) and the
     service.
@@ -152,6 +152,8 @@ def enrich(
     ``(cache_key, seniority, answered, ...)``, one per planned key; it is called once.
     """
     summary = materialize(summarize_keys(rows, seq))
+    # One row per key; the plan, the entries and the answered keys all read it.
+    table = materialize(table.select("cache_key", "seniority"))
     requests = plan_requests(summary, table)
     answers = ask(requests)
     entries = table.filter(F.col("seniority") != 0).select("cache_key", F.col("seniority").alias("entry"))
@@ -180,7 +182,7 @@ def enrich(
 
 
 def rows_covered(
-    rows: DataFrame, requests: DataFrame, summary: DataFrame, seq: str = "seq", *, split_rows: int = DEFAULT_SPLIT_ROWS
+    rows: DataFrame, requests: DataFrame, summary: DataFrame, seq: str = "seq", *, split_rows: int | None = DEFAULT_SPLIT_ROWS
 ) -> DataFrame:
     """Per planned key, the rows with own level 0 at or after its first miss (the rows
     the one answer would serve). The rows-to-key join is salted for hot keys."""

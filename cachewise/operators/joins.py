@@ -36,15 +36,19 @@ def join_per_key(
     row_id: Column,
     *,
     how: str = "left",
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """``rows.join(per_key, key, how)`` with hot keys salted.
 
     ``per_key`` must hold at most one row per ``key``; ``counts(key, count_col)`` gives the
     number of ``rows`` per key (usually already computed for other reasons); ``row_id`` is a
-    deterministic per-row expression used to pick a bucket.
+    deterministic per-row expression used to pick a bucket. ``split_rows=None`` joins
+    without salting, for inputs whose size is bounded anyway (a micro-batch under a
+    trigger limit).
     """
+    if split_rows is None:
+        return rows.join(per_key, key, how)
     hot = hot_keys(counts, key, count_col, split_rows)
     n_hot = hot.count()
     if n_hot == 0:

@@ -183,7 +183,7 @@ def enrich_messages(
     id_col: str = "msg_seq",
     payload: str = "payload",
     max_record_bytes: int | None = MAX_RECORD_BYTES,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     carry: Sequence[str] = (),
 ) -> RunResult:
     """Enrich distinct posting messages ``(id_col, payload, *carry)`` ordered by ``id_col``.
@@ -206,7 +206,7 @@ def enrich_decoded(
     *,
     id_col: str = "msg_seq",
     max_record_bytes: int | None = MAX_RECORD_BYTES,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     carry: Sequence[str] = (),
 ) -> RunResult:
     """:func:`enrich_messages` on messages already decoded (``status``, the posting fields
@@ -228,7 +228,7 @@ def enrich_typed(
     id_cols: Sequence[str],
     seq: Column,
     max_record_bytes: int | None = None,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     not_decoded: DataFrame | None = None,
     carry: Sequence[str] = (),
 ) -> RunResult:

@@ -138,7 +138,7 @@ def start_file_enrichment(
     service: ServiceOptions,
     seed_log: DataFrame,
     trigger=None,
-    split_rows: int = 2_000_000,
+    split_rows: int | None = None,
 ) -> StreamingQuery:
     """The file deployment: each new file's lines are decoded and enriched in landing
     order (``file_modified, file_path, line_no``) against the cache as extended by earlier
