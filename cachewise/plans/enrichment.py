@@ -280,7 +280,9 @@ def write_run(
     result.records.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/records/{part}")
     hook(batch_id, "records")
     landed = result.records.sparkSession.read.parquet(f"{root}/records/{part}")
-    run_stats(landed, result.enrichment.answers, batch_id).write.mode("overwrite").parquet(f"{root}/stats/{part}")
+    run_stats(landed, result.enrichment.answers, batch_id).drop("batch_id").write.mode("overwrite").parquet(
+        f"{root}/stats/{part}"
+    )
     hook(batch_id, "stats")
     return landed
 

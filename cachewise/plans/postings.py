@@ -19,6 +19,7 @@ from cachewise.operators.materialize import materialize, scratch_path
 from cachewise.plans import context
 from cachewise.plans.enrichment import (
     OUTPUT_FIELDS,
+    STATS_COLUMNS,
     RunResult,
     ServiceOptions,
     enrich_messages,
@@ -55,9 +56,13 @@ def enrich_postings(spark: SparkSession, folder: str, out_root: str | None = Non
     return read_output(spark, root, ["msg_seq"])
 
 
-def call_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings, hits, requests, failures and coalesced rows of one run (batch 0)."""
-    return posting_run(spark, folder).stats(0)
+def call_stats(spark: SparkSession, folder: str, stats_dir: str | None = None) -> DataFrame:
+    """Postings, hits, requests, failures and coalesced rows of one run, appended to a
+    stats table as batch 0."""
+    target = stats_dir or scratch_path(spark, "call-stats")
+    posting_run(spark, folder).stats(0).drop("batch_id").write.mode("overwrite").parquet(f"{target}/batch_id=0")
+    stats = spark.read.parquet(target)
+    return stats.select(F.col("batch_id").cast("bigint").alias("batch_id"), *STATS_COLUMNS[1:])
 
 
 def enrich_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,10 +176,13 @@ def cache_write_back(spark: SparkSession, folder: str, out_root: str | None = No
     return spark.read.parquet(f"{root}/cache_log").select("cache_key", "seniority", "msg_seq")
 
 
-def cache_merge_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """The cache table after the run's answers are applied after the whole log."""
+def cache_merge_answers(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """The cache table after the run's answers are applied after the whole log, written
+    as the merged table."""
     run = posting_run(spark, folder)
-    return merge_answers(context.cache_table(spark, folder), run.cache_updates)
+    target = table_dir or scratch_path(spark, "merged-cache")
+    merge_answers(context.cache_table(spark, folder), run.cache_updates).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def reject_retry(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,20 +82,35 @@ def url_request_id(spark: SparkSession, folder: str) -> DataFrame:
     return context.keyed(spark, folder).select("msg_seq", "url", "request_id")
 
 
-def skip_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages whose payload is not a valid posting, with the text as delivered."""
-    return (
+def skip_malformed(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Messages whose payload is not a valid posting, with the text as delivered, written
+    to a quarantine table; every other message passes on."""
+    target = quarantine_dir or scratch_path(spark, "quarantine")
+    (
         context.decoded(spark, folder, "produced_at")
         .filter(F.col("status") == STATUS_MALFORMED)
         .select("msg_seq", "payload", "produced_at")
+        .write.mode("overwrite")
+        .parquet(target)
     )
+    return spark.read.parquet(target)
 
 
-def skip_oversized(spark: SparkSession, folder: str, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Messages whose key plus payload exceed the producer's record limit."""
+def skip_oversized(
+    spark: SparkSession, folder: str, max_bytes: int = MAX_RECORD_BYTES, rejects_dir: str | None = None
+) -> DataFrame:
+    """Messages whose key plus payload exceed the producer's record limit, listed in a
+    rejects table with reason ``oversized``."""
     m = context.messages(spark, folder, "msg_key", "payload")
     size = record_bytes(F.col("msg_key"), F.col("payload"))
-    return m.select("msg_seq", size.alias("total_bytes")).filter(F.col("total_bytes") > F.lit(max_bytes))
+    target = rejects_dir or scratch_path(spark, "oversized-rejects")
+    (
+        m.select("msg_seq", size.alias("total_bytes"), F.lit("oversized").alias("reason"))
+        .filter(F.col("total_bytes") > F.lit(max_bytes))
+        .write.mode("overwrite")
+        .parquet(target)
+    )
+    return spark.read.parquet(target).select("msg_seq", "total_bytes")
 
 
 def dedup_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
