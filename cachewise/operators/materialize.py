@@ -3,7 +3,8 @@
 Service answers are side effects: if two actions read the same lazy DataFrame, the
 service is called twice. :func:`materialize` writes the rows once as a table in the
 shared folder named by the session's ``spark.checkpoint.dir`` (never an executor-local
-copy), so later reads and lost executors do not repeat the calls.
+copy), so later reads and lost executors do not repeat the calls. Such stage tables are
+deleted when the application ends, or earlier through :func:`release`.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_own_tables: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
@@ -34,16 +37,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it as a Parquet table in the checkpoint folder, and
     return a DataFrame that reads the stored rows.
 
     A written table rather than ``Dataset.checkpoint``: an eager RDD checkpoint runs its
-    input twice (once to count, once to save), which would call the service twice."""
+    input twice (once to count, once to save), which would call the service twice. The
+    table is deleted when the application ends."""
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    _own_tables.add(path)
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the tables behind DataFrames returned by :func:`materialize`, for long-running
+    jobs. Nothing may read them afterwards. Other DataFrames' files are left alone."""
+    for df in stored:
+        for path in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+            own = next((p for p in _own_tables if path.rstrip("/").endswith(p.split(":", 1)[-1].lstrip("/"))), None)
+            if own:
+                hadoop_path, fs = _hadoop_path(df.sparkSession, own)
+                fs.delete(hadoop_path, True)
+                _own_tables.discard(own)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
