@@ -54,9 +54,14 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     df.write.option("compression", "zstd").parquet(path)
     _own_tables.add(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made deleted when the application ends."""
     hadoop_path, fs = _hadoop_path(spark, path)
     fs.deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def release(*stored: DataFrame) -> None:
