@@ -10,8 +10,11 @@ import pyarrow.compute as pc
 
 
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
-    """The named column as large strings, null read as the empty text."""
-    return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
+    """The named column as large strings, null read as the empty text.
+
+    Copied to start at offset 0: Arrow's case functions misread a slice that starts later."""
+    column = pc.fill_null(batch.column(name).cast(pa.large_string()), "")
+    return pa.concat_arrays([column, pa.array([], pa.large_string())])
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], name: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
