@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,10 @@ from pyspark.sql import functions as F
 
 from cachewise.llm.batches import text_column, text_slices
 from cachewise.llm.words import cut_words, spread
-from cachewise.operators.materialize import materialize
 from cachewise.shipping import ensure_importable
 from cachewise.sources.tables import read_table
 
 BLOCK_BYTES = 24 << 20
-STAGED = "block long, bucket int, words binary, numbers binary, doc_ids binary, ends binary"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -70,7 +69,9 @@ def _unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _cut(buckets: int, block_bytes: int):
+def _cut(buckets: int, block_bytes: int, with_words: bool):
+    """Rows of either the distinct words of each block by bucket, or its word numbers."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(text_slices(batches, "text", block_bytes)):
@@ -85,30 +86,29 @@ def _cut(buckets: int, block_bytes: int):
             numbered = rank[codes]
             by_bucket = order[np.argsort(bucket[order], kind="stable")]
             edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-            block = (part << 32) + number
-            rows = [
-                {"block": block, "bucket": -1, "numbers": _pack(numbered), "ends": _pack(ends, "<u8"),
-                 "doc_ids": _column_bytes(batch.column("doc_id"))}
-            ]
-            for b in np.flatnonzero(np.diff(edges)):
-                members = by_bucket[edges[b] : edges[b + 1]]
-                rows.append({"block": block, "bucket": int(b), "numbers": _pack(rank[members]),
-                             "words": _column_bytes(words.take(pa.array(members)))})
-            yield pa.RecordBatch.from_pylist(rows, schema=STAGED_ARROW)
+            # Both passes give a block the same name only if they cut the same rows alike.
+            packed = _pack(numbered)
+            block = f"{part}-{number}-{xxhash.xxh3_64_hexdigest(packed)}"
+            if with_words:
+                rows = [
+                    {"block": block, "bucket": int(b), "numbers": _pack(rank[by_bucket[edges[b] : edges[b + 1]]]),
+                     "words": _column_bytes(words.take(pa.array(by_bucket[edges[b] : edges[b + 1]])))}
+                    for b in np.flatnonzero(np.diff(edges))
+                ]
+                yield pa.RecordBatch.from_pylist(rows, schema=WORD_ROWS)
+            else:
+                row = {"block": block, "numbers": packed, "ends": _pack(ends, "<u8"), "doc_ids": _column_bytes(batch.column("doc_id"))}
+                yield pa.RecordBatch.from_pylist([row], schema=NUMBER_ROWS)
 
     return run
 
 
-STAGED_ARROW = pa.schema(
-    [("block", pa.int64()), ("bucket", pa.int32())]
-    + [(n, pa.binary()) for n in ("words", "numbers", "doc_ids", "ends")]
-)
+WORD_ROWS = pa.schema([("bucket", pa.int32()), ("block", pa.string()), ("words", pa.binary()), ("numbers", pa.binary())])
+NUMBER_ROWS = pa.schema([("block", pa.string()), ("numbers", pa.binary()), ("doc_ids", pa.binary()), ("ends", pa.binary())])
 
 
 def hash_word(word: str) -> int:
     """Equal in every process, unlike Python's own hash of a string."""
-    import xxhash
-
     return xxhash.xxh3_64_intdigest(word.encode("utf-8"))
 
 
@@ -175,22 +175,24 @@ def encode_documents(documents: DataFrame, definition: str, *, block_bytes: int
     ``definition`` is the text of a tokenizer file whose tokens never reach across a space that
     follows a letter, digit or sign, as with byte-level and word-end BPE. Special tokens are not
     added, though their names in a text get their ids. Null and empty texts have no ids; repeated
-    rows and null ``doc_id`` stay as they are; other columns are ignored."""
+    rows and null ``doc_id`` stay as they are; other columns are ignored. The input is read twice and
+    must give its rows in the same order, as files do; else the job fails with a message."""
     spark = documents.sparkSession
     ensure_importable(spark)
     slim = documents.select("doc_id", "text")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = materialize(slim.mapInArrow(_cut(buckets, block_bytes), STAGED))
     shared = spark.sparkContext.broadcast(definition)
     encoded = (
-        staged.filter("bucket >= 0").select("bucket", "block", "words", "numbers")
+        slim.mapInArrow(_cut(buckets, block_bytes, True), "bucket int, block string, words binary, numbers binary")
         .repartition(buckets, "bucket")
-        .mapInArrow(_encode(shared), "block long, numbers binary, lengths binary, ids binary")
+        .mapInArrow(_encode(shared), "block string, numbers binary, lengths binary, ids binary")
     )
     parts = encoded.groupBy("block").agg(F.collect_list(F.struct("numbers", "lengths", "ids")).alias("parts"))
+    numbers = slim.mapInArrow(_cut(buckets, block_bytes, False), "block string, numbers binary, doc_ids binary, ends binary")
+    found = F.coalesce("parts", F.raise_error(F.lit("rows changed their order between two reads; store the input first")))
     kind = slim.schema["doc_id"].dataType.simpleString()
     return (
-        staged.filter("bucket < 0").select("block", "numbers", "doc_ids", "ends").join(parts, "block")
+        numbers.join(parts, "block", "left").withColumn("parts", found)
         .mapInArrow(_lay_out, f"doc_id {kind}, ids array<int>")
     )
 

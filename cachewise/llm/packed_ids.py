@@ -125,7 +125,7 @@ class IdFile:
 class WordMemo:
     """Ids of words seen lately, in two generations of bounded size; kept between the tasks of a worker."""
 
-    def __init__(self, tokenizer, size: int = 400_000) -> None:
+    def __init__(self, tokenizer, size: int = 800_000) -> None:
         self.tokenizer, self.size, self.young, self.old = tokenizer, size, {}, {}
 
     def ids(self, words: list[str]) -> list[bytes]:
