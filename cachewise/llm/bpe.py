@@ -27,7 +27,7 @@ from cachewise.llm.words import cut_words, spread
 from cachewise.shipping import ensure_importable
 from cachewise.sources.tables import read_table
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
