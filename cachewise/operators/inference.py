@@ -198,7 +198,8 @@ def call_service(
     One output row per request: ``request_key, request_id, call_id, call_size, seniority,
     answered, error, call_started_at, call_finished_at``. ``seniority`` is the level of the
     matched response (null when none) and ``answered`` is false exactly when there was no
-    response. The rows are computed lazily: materialise them before reuse.
+    response. The rows are computed lazily: materialise them before reuse. Calls are spread over
+    ``concurrency`` tasks, by default as many as the session has shuffle partitions.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
@@ -206,13 +207,12 @@ def call_service(
     reqs = requests.select(
         F.col(request_key).cast("string").alias("request_key"), "request_id", "company", "title"
     )
+    # A set number of tasks: left to adaptive execution, requests are so small that all would
+    # meet in one. With one call in flight per task, no more than ``tasks`` calls are ever in flight.
+    tasks = concurrency or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_task = None
-    if concurrency is not None or max_calls_per_second is not None:
-        tasks = concurrency or reqs.rdd.getNumPartitions()
-        if max_calls_per_second is not None:
-            tasks = max(1, min(tasks, max_calls_per_second))
-            per_task = max_calls_per_second // tasks
-        # Exactly ``tasks`` partitions: with one call in flight per task, no more than
-        # ``tasks`` calls are ever in flight.
-        reqs = reqs.repartition(tasks, "request_key")
+    if max_calls_per_second is not None:
+        tasks = max(1, min(tasks, max_calls_per_second))
+        per_task = max_calls_per_second // tasks
+    reqs = reqs.repartition(tasks, "request_key")
     return reqs.mapInPandas(_call_partitions(client_factory, batch_size, per_task), ANSWER_SCHEMA)

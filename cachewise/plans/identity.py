@@ -1,16 +1,9 @@
 """Group messages that describe one job: connected components over shared ids.
 
-Messages are linked when they share a non-null posting uuid or a non-empty request id.
-The graph is bipartite (messages to ids), and components are found by alternating
-min-label propagation with DataFrame joins and aggregates:
-
-1. each id takes the smallest label of its messages (an aggregate, combined map-side,
-   so an id shared by a third of all messages is still spread over many tasks);
-2. each message takes the smallest label of its ids (a join of edges to id labels).
-
-Labels start as the message's own ``msg_seq``; the loop stops when no label changes,
-after at most the component diameter rounds. Each round's labels are checkpointed to the
-shared checkpoint folder to cut lineage, so a lost executor costs one round, not all.
+Messages are linked when they share a non-null posting uuid or a non-empty request id. Each
+id links its messages to the first of them, so an id on a third of all messages gives one
+edge per message, and :func:`cachewise.operators.components.connected_components` does the
+rest, however long a chain of links is.
 """
 
 from __future__ import annotations
@@ -18,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachewise.operators.joins import join_per_key
+from cachewise.operators.components import connected_components
 from cachewise.operators.materialize import materialize
 from cachewise.plans import context
 
@@ -32,33 +25,14 @@ def id_edges(messages: DataFrame) -> DataFrame:
     return u.unionByName(r)
 
 
-def connected_groups(messages: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(messages: DataFrame) -> DataFrame:
     """``(msg_seq, group_seq)``: the lowest ``msg_seq`` in each message's component."""
     edges = materialize(id_edges(messages))
-    degrees = materialize(edges.groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
-    labels = materialize(messages.select("msg_seq", F.col("msg_seq").alias("label")))
-    for _ in range(max_rounds):
-        node_labels = (
-            edges.join(labels, "msg_seq").groupBy("node").agg(F.min("label").alias("node_label"))
-        )
-        # A node shared by very many messages is salted rather than sent to one task.
-        via_nodes = (
-            join_per_key(edges, node_labels, "node", degrees, "degree", F.col("msg_seq"), how="inner")
-            .groupBy("msg_seq")
-            .agg(F.min("node_label").alias("best"))
-        )
-        updated = materialize(
-            labels.join(via_nodes, "msg_seq", "left").select(
-                "msg_seq", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label")
-            )
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "msg_seq").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select("msg_seq", F.col("label").alias("group_seq"))
+    first = edges.groupBy("node").agg(F.min("msg_seq").alias("first"))
+    groups = connected_components(edges.join(first, "node"), "msg_seq", "first")
+    return messages.select("msg_seq").join(groups.withColumnRenamed("id", "msg_seq"), "msg_seq", "left").select(
+        "msg_seq", F.coalesce("component", "msg_seq").alias("group_seq")
+    )
 
 
 def posting_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ def file_intake_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(~F.col("blank") & (F.col("status") == "malformed")).cast("bigint").alias("malformed"),
         F.count_if(~F.col("blank") & (F.col("status") == "null_record")).cast("bigint").alias("null_record"),
         F.max("file_modified").alias("file_modified"),
-        F.to_date(F.regexp_extract(F.col("file_path"), r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias(
+        F.try_to_date(F.regexp_extract(F.col("file_path"), r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias(
             "folder_date"
         ),
     )

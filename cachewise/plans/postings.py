@@ -159,12 +159,15 @@ def file_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> D
 
 def enriched_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Keyed records of the output: key the composite key, value the posting JSON.
-    Written as Parquet ``(msg_seq, key, value)`` to a folder (or a topic)."""
-    from cachewise.streaming.sinks import keyed_records, write_folder
+    Written as Parquet ``(msg_seq, key, value)`` to ``records`` in the folder; records too large
+    for a topic go to ``rejects`` beside it."""
+    from cachewise.streaming.sinks import keyed_records, oversized_records, write_folder
 
     target = out_dir or scratch_path(spark, "enriched-sink")
-    write_folder(keyed_records(posting_run(spark, folder).output), target)
-    return spark.read.parquet(target)
+    output = posting_run(spark, folder).output
+    write_folder(keyed_records(output), f"{target}/records")
+    write_folder(oversized_records(output), f"{target}/rejects")
+    return spark.read.parquet(f"{target}/records")
 
 
 def cache_write_back(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:

@@ -5,19 +5,14 @@ Every function takes ``(spark, folder)``; see :mod:`cachewise.plans.context`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cachewise.functions.keys import utc_day
 from cachewise.plans import context
-from cachewise.shipping import ensure_importable
 
-# Heavy-hitter sketch size: a summary of k counters underestimates a count by at most
-# n / (k + 1), here under 0.05% of the rows.
-HEAVY_HITTER_COUNTERS = 2000
+# Keys that the heavy-hitter sketch follows at once.
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -48,44 +43,20 @@ def approx_payload_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
     )
 
 
-def _misra_gries(k: int):
-    """Per partition: a Misra-Gries summary of at most ``k`` counters, built one Arrow
-    batch at a time, plus the number of rows seen."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: pd.Series = pd.Series(dtype="int64")
-        n = 0
-        for b in batches:
-            n += len(b)
-            counters = counters.add(b["cache_key"].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"cache_key": counters.index.astype(object), "count": counters.values.astype("int64")})
-        out["rows"] = 0
-        yield pd.concat([out, pd.DataFrame({"cache_key": [None], "count": [0], "rows": [n]})], ignore_index=True)
-
-    return run
-
-
 def approx_hot_keys(
-    spark: SparkSession, folder: str, min_share: float = 0.01, k: int = HEAVY_HITTER_COUNTERS
+    spark: SparkSession, folder: str, min_share: float = 0.01, tracked: int = HEAVY_HITTER_COUNTERS
 ) -> DataFrame:
-    """Heavy-hitter keys in one pass with bounded memory (mergeable Misra-Gries summaries).
-
-    Each partition keeps at most ``k`` counters; summaries are summed per key. A summed
-    counter underestimates the true count by at most ``n / (k + 1)``, so reporting keys
-    whose estimate reaches ``0.75 * min_share`` finds every key at ``min_share`` and none
-    below ``0.75 * min_share - 1/(k+1)``. ``est_share`` adds half the error bound back.
-    """
-    ensure_importable(spark)
-    keys = context.keyed(spark, folder).select("cache_key")
-    summaries = keys.mapInPandas(_misra_gries(k), "cache_key string, count long, rows long")
-    totals = summaries.agg(F.sum("rows").alias("n"))
-    counts = summaries.filter(F.col("cache_key").isNotNull()).groupBy("cache_key").agg(F.sum("count").alias("c"))
-    est = (F.col("c") + F.col("n") / F.lit(2.0 * (k + 1))) / F.col("n")
+    """Heavy-hitter keys in one pass with bounded memory, by Spark's ``approx_top_k``.
+
+    Its sketch follows at most ``tracked`` keys a task. Keys whose estimated share reaches
+    ``0.75 * min_share`` are reported, so that none at ``min_share`` is missed; there can be no
+    more than ``4 / (3 * min_share)`` of them."""
+    most = int(4 / (3 * min_share)) + 1
+    top = context.keyed(spark, folder).agg(
+        F.expr(f"approx_top_k(cache_key, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    share = F.col("key.count") / F.col("n")
     return (
-        counts.crossJoin(totals)
-        .filter(F.col("c") >= F.lit(0.75 * min_share) * F.col("n"))
-        .select("cache_key", est.alias("est_share"))
+        top.select(F.explode("top").alias("key"), "n").filter(share >= F.lit(0.75 * min_share))
+        .select(F.col("key.item").alias("cache_key"), share.alias("est_share"))
     )
