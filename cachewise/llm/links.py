@@ -9,6 +9,8 @@ matrices of zeros and ones. The result is the same as from all pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,17 +27,30 @@ def similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _sharing(percent: int):
+    def shared(a: np.ndarray, b: np.ndarray) -> int:
+        both = np.concatenate([a, b])
+        both.sort()
+        return np.count_nonzero(both[1:] == both[:-1])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(batch.column(name).values.to_numpy(), batch.column(name).offsets.to_numpy()) for name in ("sa", "sb")]
+            similar = np.zeros(batch.num_rows, bool)
+            for i in range(batch.num_rows):
+                a, b = (values[ends[i] : ends[i + 1]] for values, ends in sets)
+                n = shared(a, b)
+                similar[i] = n * 100 >= (len(a) + len(b) - n) * percent
+            yield batch.select(["a", "b"]).filter(pa.array(similar))
+
+    return run
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have a Jaccard similarity of at least ``percent``."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .withColumn("shared", shared)
-        .filter(F.col("shared") * 100 >= (F.size("sa") + F.size("sb") - F.col("shared")) * percent)
-        .select("a", "b")
-    )
+    return pairs.join(left, "a").join(right, "b").mapInArrow(_sharing(percent), "a long, b long")
 
 
 def candidate_groups(members: DataFrame) -> DataFrame:
