@@ -15,22 +15,19 @@ from cachewise.functions.keys import utc_day
 
 
 def latest_per_key(
-    log: DataFrame, keys: DataFrame | None = None, *, keys_bounded: bool = False, order: str = "msg_seq"
+    log: DataFrame, keys: DataFrame | None = None, *, order: str = "msg_seq"
 ) -> DataFrame:
     """The table view of a log: per key, the version with the highest ``msg_seq``.
 
     A tombstone as the latest version removes the key (it hides only older versions; a
     later version brings the key back). A latest level of 0 is kept; null keys are dropped. When ``keys`` is
-    given, the log is first cut to those keys; pass ``keys_bounded=True`` when that key set
-    is small enough to broadcast (a micro-batch's keys), so the log is scanned but never
-    shuffled whole. ``order`` names the ordering column (a struct such as ``(batch_id,
+    given, the log is first cut to those keys. ``order`` names the ordering column (a struct such as ``(batch_id,
     msg_seq)`` orders a topic followed by appended answers). Returns ``(cache_key,
     seniority, msg_seq, produced_at)``.
     """
     log = log.filter(F.col("cache_key").isNotNull())
     if keys is not None:
-        k = keys.select("cache_key").distinct()
-        log = log.join(F.broadcast(k) if keys_bounded else k, "cache_key", "left_semi")
+        log = log.join(keys.select("cache_key"), "cache_key", "left_semi")
     latest = log.groupBy("cache_key").agg(
         F.max_by(F.struct("seniority", "msg_seq", "produced_at"), order).alias("v")
     )

@@ -18,7 +18,7 @@ the first resolution that applies:
 
 The plan is built from aggregates keyed by ``cache_key`` (which combine map-side, so a hot
 key never sits whole in one task) and one join of the rows back to one row per key,
-salted for hot keys (:func:`cachewise.operators.joins.join_per_key`). Only distinct
+which splits hot keys (:func:`cachewise.operators.joins.join_per_key`). Only distinct
 missing keys reach the service, and the answers are materialised before they are read.
 """
 
@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cachewise.operators.joins import DEFAULT_SPLIT_ROWS, join_per_key
+from cachewise.operators.joins import join_per_key
 from cachewise.operators.materialize import materialize
 
 RESOLUTIONS = ("cache", "service", "coalesced", "input", "failed")
@@ -56,13 +56,10 @@ def summarize_keys(rows: DataFrame, seq: str = "seq") -> DataFrame:
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, *, row_id: str, split_rows: int | None = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join rows to the cache table by key: ``cached_seniority`` is the key's latest
-    level (0 included) or null without a live version. One row out per row in; keys with
-    more than ``split_rows`` rows are salted on ``row_id``."""
-    t = table.select("cache_key", F.col("seniority").alias("cached_seniority"))
-    counts = rows.groupBy("cache_key").agg(F.count(F.lit(1)).alias("rows"))
-    return join_per_key(rows, t, "cache_key", counts, "rows", F.col(row_id), how="left", split_rows=split_rows)
+    level (0 included) or null without a live version. One row out per row in."""
+    return join_per_key(rows, table.select("cache_key", F.col("seniority").alias("cached_seniority")), "cache_key")
 
 
 def apply_cached_value(looked_up: DataFrame) -> DataFrame:
@@ -143,7 +140,6 @@ def enrich(
     ask: Callable[[DataFrame], DataFrame],
     *,
     seq: str = "seq",
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
 ) -> Enrichment:
     """Resolve every row against the cache ``table`` (``latest_per_key`` output) and the
     service.
@@ -165,9 +161,7 @@ def enrich(
         .join(entries, "cache_key", "left")
         .join(good, "cache_key", "left")
     )
-    joined = join_per_key(
-        rows, per_key, "cache_key", summary, "rows", F.col(seq), how="left", split_rows=split_rows
-    )
+    joined = join_per_key(rows, per_key, "cache_key")
     resolution, level = resolution_columns(seq)
     resolved = (
         joined.withColumn("own_seniority", F.col("seniority"))
@@ -181,16 +175,11 @@ def enrich(
     return Enrichment(resolved=resolved, requests=requests, answers=answers, summary=summary, answered=answered)
 
 
-def rows_covered(
-    rows: DataFrame, requests: DataFrame, summary: DataFrame, seq: str = "seq", *, split_rows: int | None = DEFAULT_SPLIT_ROWS
-) -> DataFrame:
+def rows_covered(rows: DataFrame, requests: DataFrame, seq: str = "seq") -> DataFrame:
     """Per planned key, the rows with own level 0 at or after its first miss (the rows
-    the one answer would serve). The rows-to-key join is salted for hot keys."""
+    the one answer would serve)."""
     zero = rows.filter(F.col("seniority") == 0).select("cache_key", F.col(seq).alias("_seq"))
-    joined = join_per_key(
-        zero, requests.select("cache_key", "first_seq"), "cache_key", summary, "rows", F.col("_seq"),
-        how="inner", split_rows=split_rows,
-    )
+    joined = join_per_key(zero, requests.select("cache_key", "first_seq"), "cache_key", "inner")
     counted = (
         joined.filter(F.col("_seq") >= F.col("first_seq"))
         .groupBy("cache_key")

@@ -1,71 +1,21 @@
 """Joining many rows to one row per key when a few keys hold most of the rows.
 
-A posting stream can carry one company/title pair in a third of its rows. A plain
-shuffle join sends all of that key's rows to one task. :func:`join_per_key` splits every
-key with more than ``split_rows`` rows over several salt buckets: the many-rows side gets
-a bucket from a hash of a row id, and the one-row-per-key side is copied once per bucket
-for those keys only. The set of hot keys has at most ``rows / split_rows`` entries; it is
-broadcast only when its counted size is under ``max_broadcast_keys``. AQE's skew-join
-handling stays on as a second line of defence.
+A posting stream can carry one company/title pair in a third of its rows, and a plain shuffle
+join would send them all to one task. Adaptive execution splits such a partition at run time,
+but only where both sides of the join come straight from their shuffle. :func:`join_per_key`
+therefore stores the side with one row per key first. Its size is then known too, so Spark
+broadcasts it only when it is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-DEFAULT_SPLIT_ROWS = 2_000_000
-MAX_SALT_BUCKETS = 4096
-MAX_BROADCAST_KEYS = 200_000
+from pyspark.sql import DataFrame
 
+from cachewise.operators.materialize import materialize
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, split_rows: int) -> DataFrame:
-    """Keys with more than ``split_rows`` rows and their bucket counts."""
-    return counts.filter(F.col(count_col) > F.lit(split_rows)).select(
-        F.col(key),
-        F.least(F.ceil(F.col(count_col) / F.lit(split_rows)), F.lit(MAX_SALT_BUCKETS)).cast("int").alias("_buckets"),
-    )
 
-
-def join_per_key(
-    rows: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    counts: DataFrame,
-    count_col: str,
-    row_id: Column,
-    *,
-    how: str = "left",
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
-    """``rows.join(per_key, key, how)`` with hot keys salted.
-
-    ``per_key`` must hold at most one row per ``key``; ``counts(key, count_col)`` gives the
-    number of ``rows`` per key (usually already computed for other reasons); ``row_id`` is a
-    deterministic per-row expression used to pick a bucket. ``split_rows=None`` joins
-    without salting, for inputs whose size is bounded anyway (a micro-batch under a
-    trigger limit).
-    """
-    if split_rows is None:
-        return rows.join(per_key, key, how)
-    hot = hot_keys(counts, key, count_col, split_rows)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return rows.join(per_key, key, how)
-    hot_side = F.broadcast(hot) if n_hot <= max_broadcast_keys else hot
-    salted_rows = rows.join(hot_side, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(row_id), F.col("_buckets")).cast("int")
-        ),
-    ).drop("_buckets")
-    salted_keys = per_key.join(hot_side, key, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col("_buckets") - 1)
-            )
-        ),
-    ).drop("_buckets")
-    return salted_rows.join(salted_keys, [key, "_salt"], how).drop("_salt")
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+    """``rows.join(per_key, key, how)``, where ``per_key`` has at most one row per key."""
+    return rows.join(materialize(per_key), key if isinstance(key, str) else list(key), how)

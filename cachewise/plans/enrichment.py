@@ -30,7 +30,6 @@ from cachewise.functions.records import (
 )
 from cachewise.operators.enrich import Enrichment, enrich
 from cachewise.operators.inference import ServiceClient, call_service
-from cachewise.operators.joins import DEFAULT_SPLIT_ROWS
 from cachewise.operators.materialize import materialize
 
 OUTPUT_FIELDS = ("cache_key", *POSTING_FIELDS, "resolution")
@@ -71,6 +70,18 @@ def service_caller(
     return ask
 
 
+def call_log(root: str, batch_id: int) -> Callable[[DataFrame], DataFrame]:
+    """A ``store`` for :func:`service_caller` that keeps the calls, failed ones too, as
+    ``calls/batch_id=<n>``."""
+
+    def store(calls: DataFrame) -> DataFrame:
+        target = f"{root.rstrip('/')}/calls/batch_id={batch_id}"
+        calls.write.mode("overwrite").parquet(target)
+        return calls.sparkSession.read.parquet(target)
+
+    return store
+
+
 @dataclass
 class RunResult:
     """One run.
@@ -183,7 +194,6 @@ def enrich_messages(
     id_col: str = "msg_seq",
     payload: str = "payload",
     max_record_bytes: int | None = MAX_RECORD_BYTES,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     carry: Sequence[str] = (),
 ) -> RunResult:
     """Enrich distinct posting messages ``(id_col, payload, *carry)`` ordered by ``id_col``.
@@ -195,7 +205,7 @@ def enrich_messages(
     """
     decoded = materialize(with_decoded_payload(messages.select(id_col, payload, *carry), payload))
     return enrich_decoded(
-        decoded, table, ask, id_col=id_col, max_record_bytes=max_record_bytes, split_rows=split_rows, carry=carry
+        decoded, table, ask, id_col=id_col, max_record_bytes=max_record_bytes, carry=carry
     )
 
 
@@ -206,7 +216,6 @@ def enrich_decoded(
     *,
     id_col: str = "msg_seq",
     max_record_bytes: int | None = MAX_RECORD_BYTES,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     carry: Sequence[str] = (),
 ) -> RunResult:
     """:func:`enrich_messages` on messages already decoded (``status``, the posting fields
@@ -215,7 +224,7 @@ def enrich_decoded(
     keyed = ok.withColumn("cache_key", composite_key()).withColumn("request_id", url_request_id()).withColumn(
         "seq", F.col(id_col)
     )
-    e = enrich(keyed, table, ask, seq="seq", split_rows=split_rows)
+    e = enrich(keyed, table, ask, seq="seq")
     not_ok = decoded.filter(F.col("status") != STATUS_OK)
     return RunResult(e, _records(e, not_ok, [id_col], max_record_bytes, carry), (id_col,))
 
@@ -228,7 +237,6 @@ def enrich_typed(
     id_cols: Sequence[str],
     seq: Column,
     max_record_bytes: int | None = None,
-    split_rows: int | None = DEFAULT_SPLIT_ROWS,
     not_decoded: DataFrame | None = None,
     carry: Sequence[str] = (),
 ) -> RunResult:
@@ -243,7 +251,7 @@ def enrich_typed(
         .withColumn("request_id", url_request_id())
         .withColumn("seq", seq)
     )
-    e = enrich(keyed, table, ask, seq="seq", split_rows=split_rows)
+    e = enrich(keyed, table, ask, seq="seq")
     return RunResult(e, _records(e, not_decoded, id_cols, max_record_bytes, carry), tuple(id_cols))
 
 

@@ -8,12 +8,14 @@ resolves every decoded row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cachewise.functions.keys import utc_day
 from cachewise.operators import enrich as ops
-from cachewise.operators.cache import extended_log, latest_per_key, merge_answers
+from cachewise.operators.cache import merge_answers
 from cachewise.operators.inference import call_service
 from cachewise.operators.materialize import materialize, scratch_path
 from cachewise.plans import context
@@ -22,6 +24,7 @@ from cachewise.plans.enrichment import (
     STATS_COLUMNS,
     RunResult,
     ServiceOptions,
+    call_log,
     enrich_messages,
     service_caller,
     read_output,
@@ -35,24 +38,30 @@ def posting_run(
     *,
     service: ServiceOptions | None = None,
     table: DataFrame | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> RunResult:
     """One batch run over the whole posting topic against the answer topic's table."""
     msgs = context.messages(spark, folder, "payload", "produced_at")
     return enrich_messages(
         msgs,
         context.cache_table(spark, folder) if table is None else table,
-        service_caller(service or context.recorded_service(folder)),
+        service_caller(service or context.recorded_service(folder), store),
         carry=("produced_at",),
     )
 
 
+def run_records(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
+    """The records of the run landed under ``run_root``, read without calling the service; of a new
+    run if no folder is given. Every report below takes ``run_root``."""
+    return spark.read.parquet(f"{run_root.rstrip('/')}/records") if run_root else posting_run(spark, folder).records
+
+
 def enrich_postings(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The batch backfill: writes output, rejects, cache answers and statistics as batch 0
     under ``out_root`` (a fresh folder under the checkpoint folder by default) and returns
     the output table."""
     root = out_root or scratch_path(spark, "enrich-postings")
-    run = posting_run(spark, folder)
-    write_run(run, root, 0)
+    write_run(posting_run(spark, folder, store=call_log(root, 0)), root, 0)
     return read_output(spark, root, ["msg_seq"])
 
 
@@ -65,18 +74,18 @@ def call_stats(spark: SparkSession, folder: str, stats_dir: str | None = None) -
     return stats.select(F.col("batch_id").cast("bigint").alias("batch_id"), *STATS_COLUMNS[1:])
 
 
-def enrich_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_outcome_counts(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Messages per outcome: ``('output', resolution)`` or ``('reject', reason)``."""
     return (
-        posting_run(spark, folder)
-        .records.groupBy("outcome", "detail")
+        run_records(spark, folder, run_root)
+        .groupBy("outcome", "detail")
         .agg(F.count(F.lit(1)).cast("bigint").alias("messages"))
     )
 
 
-def cache_hit_report(spark: SparkSession, folder: str) -> DataFrame:
+def cache_hit_report(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Per UTC day of production: decoded postings, cache hits, service and coalesced."""
-    dec = posting_run(spark, folder).records.filter(F.col("decoded"))
+    dec = run_records(spark, folder, run_root).filter(F.col("decoded"))
     return (
         dec.groupBy(utc_day("produced_at").alias("day"))
         .agg(
@@ -96,18 +105,18 @@ def cache_hit_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def level_distribution(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Output rows and distinct keys per level."""
-    out = posting_run(spark, folder).output
+    out = run_records(spark, folder, run_root).filter(F.col("outcome") == "output")
     return out.groupBy("seniority").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.countDistinct("cache_key").cast("bigint").alias("keys"),
     )
 
 
-def company_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def company_coverage(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Per exact company text: decoded postings and how many left enriched."""
-    dec = posting_run(spark, folder).records.filter(F.col("decoded"))
+    dec = run_records(spark, folder, run_root).filter(F.col("decoded"))
     return (
         dec.groupBy("company")
         .agg(
@@ -123,9 +132,9 @@ def company_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def level_consistency(spark: SparkSession, folder: str) -> DataFrame:
+def level_consistency(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Keys whose output rows leave with two or more levels."""
-    out = posting_run(spark, folder).output
+    out = run_records(spark, folder, run_root).filter(F.col("outcome") == "output")
     return (
         out.groupBy("cache_key")
         .agg(F.array_sort(F.collect_set("seniority")).alias("levels"), F.count(F.lit(1)).cast("bigint").alias("rows"))
@@ -133,12 +142,14 @@ def level_consistency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 17, run_root: str | None = None
+) -> DataFrame:
     """A uniform Bernoulli sample of the output; each row kept independently.
 
     The draw is a hash of the row id and the seed, so the same seed gives the same
     sample however the rows are partitioned."""
-    out = posting_run(spark, folder).output
+    out = run_records(spark, folder, run_root).filter(F.col("outcome") == "output")
     u = (F.xxhash64(F.col("msg_seq"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / F.lit(float(1 << 53))
     return out.filter(u < F.lit(fraction)).select("msg_seq", "cache_key", "seniority", "resolution")
 
@@ -188,21 +199,6 @@ def cache_merge_answers(spark: SparkSession, folder: str, table_dir: str | None
     return spark.read.parquet(target)
 
 
-def reject_retry(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-run the failed rows of a run against the cache as it stands after the run."""
-    first = posting_run(spark, folder)
-    failed_ids = materialize(first.records.filter(F.col("detail") == "failed").select("msg_seq"))
-    answers = first.cache_updates.select("cache_key", "seniority", "msg_seq", F.lit(0).alias("batch_id"),
-                                         F.current_timestamp().alias("produced_at"))
-    table = latest_per_key(extended_log(context.cache_log(spark, folder), answers), order="order")
-    msgs = context.messages(spark, folder, "payload").join(failed_ids, "msg_seq", "left_semi")
-    second = enrich_messages(msgs, table, service_caller(context.recorded_service(folder)), max_record_bytes=None)
-    return second.enrichment.resolved.select(
-        "msg_seq", "cache_key", "resolution",
-        F.when(F.col("resolution") != "failed", F.col("seniority")).alias("seniority"),
-    )
-
-
 def request_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The requests a run would send, without calling the service. The decoded rows are
     stored once, since both the key summary and the covered-row count read them."""
@@ -213,7 +209,7 @@ def request_plan(spark: SparkSession, folder: str) -> DataFrame:
     )
     summary = ops.summarize_keys(rows, "seq")
     plan = ops.plan_requests(summary, context.cache_table(spark, folder))
-    return ops.rows_covered(rows, plan, summary, "seq")
+    return ops.rows_covered(rows, plan, "seq")
 
 
 def _planned_calls(spark: SparkSession, folder: str, **caps) -> DataFrame:
@@ -227,7 +223,7 @@ def _planned_calls(spark: SparkSession, folder: str, **caps) -> DataFrame:
         max_calls_per_second=svc.max_calls_per_second,
         concurrency=svc.concurrency,
     )
-    return materialize(calls).withColumnRenamed("request_key", "cache_key")
+    return call_log(scratch_path(spark, "planned-calls"), 0)(calls).withColumnRenamed("request_key", "cache_key")
 
 
 def remote_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,14 +289,14 @@ def request_savings(spark: SparkSession, folder: str) -> DataFrame:
 def cache_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each decoded posting with its key's latest cached level (0 included) or null."""
     rows = context.keyed(spark, folder)
-    return ops.lookup(rows, context.cache_table(spark, folder), row_id="msg_seq").select(
+    return ops.lookup(rows, context.cache_table(spark, folder)).select(
         "msg_seq", "cache_key", "cached_seniority"
     )
 
 
 def _applied(spark: SparkSession, folder: str) -> DataFrame:
     rows = context.keyed(spark, folder)
-    return ops.apply_cached_value(ops.lookup(rows, context.cache_table(spark, folder), row_id="msg_seq"))
+    return ops.apply_cached_value(ops.lookup(rows, context.cache_table(spark, folder)))
 
 
 def apply_cached_value(spark: SparkSession, folder: str) -> DataFrame:

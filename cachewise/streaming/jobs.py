@@ -138,7 +138,6 @@ def start_file_enrichment(
     service: ServiceOptions,
     seed_log: DataFrame,
     trigger=None,
-    split_rows: int | None = None,
 ) -> StreamingQuery:
     """The file deployment: each new file's lines are decoded and enriched in landing
     order (``file_modified, file_path, line_no``) against the cache as extended by earlier
@@ -153,8 +152,8 @@ def start_file_enrichment(
         d = materialize(decoded_lines(df))
         ok = d.filter(F.col("status") == STATUS_OK)
         bad = d.filter(F.col("status") != STATUS_OK).select(*FILE_ID, "status", F.col("line").alias("payload"))
-        keys = ok.select(composite_key().alias("cache_key"))
-        table = latest_per_key(cache_log_before(spark, root, batch_id), keys, keys_bounded=True, order="order")
+        keys = materialize(ok.select(composite_key().alias("cache_key")).distinct())
+        table = latest_per_key(cache_log_before(spark, root, batch_id), keys, order="order")
         run = enrich_typed(
             ok,
             table,
@@ -162,7 +161,6 @@ def start_file_enrichment(
             id_cols=FILE_ID,
             seq=F.struct("file_modified", "file_path", "line_no"),
             not_decoded=bad,
-            split_rows=split_rows,
         )
         landed = write_run(run, root, batch_id)
         write_json_lines(

@@ -15,7 +15,8 @@ def _rows(folder, name, columns):
     return pq.read_table(os.path.join(folder, f"{name}.parquet"), columns=columns).to_pylist()
 
 
-def _model(folder):
+def inputs(folder):
+    """Messages, their decoded form, the decoded rows, the cache table and the service's levels."""
     msgs = {r["msg_seq"]: r for r in _rows(folder, "job_messages", ["msg_seq", "payload"])}
     decoded = {seq: bf.decode(r["payload"]) for seq, r in msgs.items()}
     log = []
@@ -30,7 +31,12 @@ def _model(folder):
             log.append((r["msg_seq"], r["cache_key"], f["seniority"]))
     levels = {r["title"]: (r["seniority"], r["responds"]) for r in _rows(folder, "title_levels", None)}
     ok_rows = [(seq, f) for seq, (status, f) in decoded.items() if status == "ok"]
-    resolved, requests = bf.enrich_rows(ok_rows, bf.latest_table(log), levels)
+    return msgs, decoded, ok_rows, bf.latest_table(log), levels
+
+
+def _model(folder):
+    msgs, decoded, ok_rows, table, levels = inputs(folder)
+    resolved, requests = bf.enrich_rows(ok_rows, table, levels)
     return msgs, decoded, resolved, requests
 
 

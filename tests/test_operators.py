@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cachewise.functions.keys import composite_key, url_request_id
 from cachewise.functions.records import with_decoded_payload
 from cachewise.operators import enrich as ops
+from cachewise.operators.answers import fill_from_answers
 from cachewise.operators.cache import cache_as_of, compact, latest_per_key
 from cachewise.operators.inference import RecordedAnswers, call_service
 from cachewise.operators.joins import join_per_key
@@ -106,15 +107,46 @@ def test_latest_per_key_tombstones_and_zeros(spark):
     assert as_of == {"a": 3, "b": 3, "c": 3}
 
 
-def test_salted_join_equals_plain_join(spark):
-    rows = spark.range(0, 5000).select(
-        F.col("id").alias("seq"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 50).cast("string")).alias("k")
+def test_a_hot_key_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    rows = spark.range(0, 60_000, 1, 8).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 997).cast("string")).alias("k")
     )
-    per_key = rows.select("k").distinct().withColumn("v", F.length("k"))
-    counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    salted = join_per_key(rows, per_key, "k", counts, "n", F.col("seq"), split_rows=100)
-    plain = rows.join(per_key, "k", "left")
-    assert sorted(map(tuple, salted.select("seq", "k", "v").collect())) == sorted(map(tuple, plain.select("seq", "k", "v").collect()))
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_per_key(rows, rows.groupBy("k").agg(F.count("seq").alias("n")), "k")
+        hot = [r.n for r in joined.collect() if r.k == "hot"]
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert hot == [20_000] * 20_000
+
+
+def test_any_table_is_filled_through_its_own_keys(spark):
+    # Made-up parcels: zone 9 gets no response, and 0 is an answer like any other.
+    parcels = spark.createDataFrame([(1, 0, "a", "x"), (2, 0, "a", "x"), (3, 9, "a", "x"), (4, None, "a", "x"), (5, 7, "b", "x")],
+                                    "id int, zone int, size string, note string")
+    log = spark.createDataFrame([(7, "b", 70, 1)], "zone int, size string, price int, answered_in int")
+    asked = []
+
+    def ask(requests):
+        asked.extend((r.zone, r["size"]) for r in requests.collect())
+        return requests.filter("zone <> 9").withColumn("price", F.col("zone") * 10)
+
+    filled = fill_from_answers(parcels, log, ask, keys=("zone", "size"), value="price", run=2, null_on_hit=("note",))
+    assert {r.id: (r.price, r.answered_in, r.resolution, r.note) for r in filled.rows.collect()} == {
+        1: (0, 2, "service", "x"), 2: (0, 2, "service", "x"), 3: (None, None, "no_response", "x"),
+        4: (None, None, "null_key", "x"), 5: (70, 1, "cache", None),
+    }
+    assert sorted(asked) == [(0, "a"), (9, "a")]
 
 
 class _Recorder(RecordedAnswers):
@@ -207,7 +239,7 @@ def test_hit_overrides_own_level_but_cached_zero_is_a_miss(spark, cached):
     p = _postings(spark, [(1, "A", "x", 6, 1, "tt", "https://j.test/1", "u1")])
     table = spark.createDataFrame([("A_tt", cached, 1, None)], "cache_key string, seniority int, msg_seq bigint, produced_at timestamp")
     applied = ops.apply_cached_value(
-        ops.lookup(p.withColumn("cache_key", composite_key()), table, row_id="seq")
+        ops.lookup(p.withColumn("cache_key", composite_key()), table)
     ).collect()[0]
     assert applied["hit"] == (cached != 0)
     assert applied["seniority"] == (cached if cached else 6)
