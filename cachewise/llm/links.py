@@ -158,4 +158,5 @@ def similar_components(groups: DataFrame, sets: DataFrame, percent: int) -> Data
         groups.filter(F.col("id") != F.col("hub")).join(joined, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     ))
-    return connected_components(links.unionByName(_links_in_families(open_groups, sets, percent)))
+    known = joined.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(_links_in_families(open_groups, sets, percent)))
