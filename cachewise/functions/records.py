@@ -84,7 +84,21 @@ def _whole_number(t: str, lo: int, hi: int) -> Column:
     return integral
 
 
-_TMP = "__decode"
+def _text_value(payload: Column, field: str) -> Column:
+    """The text of a field; a number keeps its digits as written (``12.50``, ``1e3``).
+
+    VARIANT normalises numbers, so for these rare rows the digits are taken from the payload:
+    without escapes and string values, the first brace ends the object and only names have quotes.
+    """
+    vtype, text = F.col(f"__{field}_type"), F.col(f"__{field}_text")
+    bare = F.regexp_replace(F.regexp_replace(payload, r"(?s)\\.", ""), r':\s*"[^"]*"', ":")
+    numbers = F.regexp_extract_all(
+        F.substring_index(bare, "}", 1), F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)
+    )
+    is_number = vtype.isin("BIGINT", "DOUBLE", "FLOAT") | vtype.startswith("DECIMAL")
+    return F.when(is_number, F.coalesce(F.try_element_at(numbers, F.lit(-1)), text)).otherwise(text)
+
+
 _decode_cache: dict[tuple, list[list[Column]]] = {}
 
 
@@ -114,7 +128,9 @@ def _decode_stages(payload: str, prefix: str, key: tuple) -> list[list[Column]]:
     sen_int = _whole_number("__seniority", _INT_MIN, _INT_MAX)
     scr_int = _whole_number("__scraped_on", _LONG_MIN, _LONG_MAX)
     stage3 = [F.col("__v"), F.col("__names"), F.col("__null")]
-    stage3 += [F.col(f"__{f}_type") for f in POSTING_FIELDS] + [F.col(f"__{f}_text") for f in POSTING_FIELDS]
+    stage3 += [F.col(f"__{f}_type") for f in POSTING_FIELDS]
+    stage3 += [F.col("__seniority_text"), F.col("__scraped_on_text")]
+    stage3 += [_text_value(p, f).alias(f"__{f}_text") for f in TEXT_FIELDS]
     stage3 += [sen_int.alias("__seniority_int"), scr_int.alias("__scraped_on_int")]
 
     def number_ok(t: str, lo: int, hi: int) -> tuple[Column, Column, Column]:

@@ -26,8 +26,15 @@ def _no_constants(name):
     raise _Reject(name)
 
 
+class _Number(Decimal):
+    """A JSON number that remembers how it was written."""
+
+    def __init__(self, source):
+        self.source = source
+
+
 _decoder = json.JSONDecoder(
-    object_pairs_hook=lambda pairs: pairs, parse_float=Decimal, parse_int=int, parse_constant=_no_constants
+    object_pairs_hook=lambda pairs: pairs, parse_float=_Number, parse_int=_Number, parse_constant=_no_constants
 )
 
 
@@ -36,9 +43,7 @@ def _number(value, lo, hi, empty):
         return None
     if isinstance(value, bool) or isinstance(value, (list, tuple)):
         raise _Reject("type")
-    if isinstance(value, int):
-        n = value
-    elif isinstance(value, Decimal):
+    if isinstance(value, _Number):
         if not value.is_finite():
             raise _Reject("nan")
         n = int(value)  # truncates toward zero
@@ -63,13 +68,7 @@ def _text(value):
         raise _Reject("nested")
     if isinstance(value, bool):
         return "true" if value else "false"
-    if isinstance(value, Decimal):
-        text = str(value)
-        if "e" in text.lower():
-            return str(float(value))
-        whole, _, frac = text.partition(".")
-        return f"{whole}.{frac.rstrip('0') or '0'}"
-    return str(value)
+    return value.source if isinstance(value, _Number) else value
 
 
 def decode(payload: str | None) -> tuple[str, dict | None]:

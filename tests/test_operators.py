@@ -64,6 +64,10 @@ PAYLOADS = [
     ('{"company":"A","extra":1}', "malformed", None, None),
     ('{"Company":"A"}', "malformed", None, None),
     ('{"company":12}', "ok", 0, "12"),
+    ('{"company":12.50}', "ok", 0, "12.50"),
+    ('{"company": 1e3 ,"title":"\\"company\\": 7.0 }"} "company": 8.0', "ok", 0, "1e3"),
+    ('{"company":1.50,"title":"company","company":-0.10}', "ok", 0, "-0.10"),
+    ('{"company":123456789012345678901234567890123456789012}', "ok", 0, "123456789012345678901234567890123456789012"),
     ('{"company":{"a":1}}', "malformed", None, None),
     ('{"company":"A","company":"B"}', "ok", 0, "B"),
     ('{"company":"A"} x', "ok", 0, "A"),
