@@ -23,7 +23,8 @@ from cachewise.operators.materialize import materialize
 from cachewise.plans.enrichment import OUTPUT_FIELDS, ServiceOptions, enrich_typed, service_caller, write_run
 from cachewise.sources import tables
 from cachewise.sources.files import clean_line, is_blank, split_lines, write_json_lines
-from cachewise.streaming.enrich_stream import cache_log_before, recorded_calls, seed_cache_log
+from cachewise.streaming.cache_log import cache_log_before, seed_cache_log
+from cachewise.streaming.enrich_stream import recorded_calls
 
 FILE_ID = ("file_path", "line_no")
 
