@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
@@ -29,6 +31,20 @@ def text_slices(batches: Iterator[pa.RecordBatch], name: str, max_bytes: int) ->
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker process lives on for later tasks; what this one needed goes back to the system.
+    pa.default_memory_pool().release_unused()
+
+
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df``, whatever characters its name has."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name in df.columns:
+        name += "_"
+    return name
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ word numbers, not one row per word of the corpus.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from cachewise.llm.words import cut_words, spread
 from cachewise.shipping import ensure_importable
 from cachewise.sources.tables import read_table
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,11 +50,11 @@ def load_tokenizer(definition: str):
 
 
 def encode_words(tokenizer, words: list[str], step: int = 20_000) -> list[bytes]:
-    """The ids of each word as little-endian 32-bit integers."""
+    """The ids of each word as 32-bit integers."""
     return [
-        np.array(e.ids, "<u4").tobytes()
+        array("I", e.ids).tobytes()
         for i in range(0, len(words), step)
-        for e in tokenizer.encode_batch(words[i : i + step], add_special_tokens=False)
+        for e in tokenizer.encode_batch_fast(words[i : i + step], add_special_tokens=False)
     ]
 
 
@@ -158,8 +159,8 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes, ends = place[_unpack(row["numbers"].as_py())], _unpack(row["ends"].as_py(), "<u8").astype(np.int64)
             docs = _column(row["doc_ids"].as_py())
             start = 0
-            while start < len(docs):  # a few million words at a time
-                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + 1_000_000, side="right")) - 1)
+            while start < len(docs):  # some hundred thousand words at a time
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + 250_000, side="right")) - 1)
                 flat, after = spread(ids, lengths, codes[ends[start] : ends[stop]])
                 bounds = np.concatenate([[0], after])[ends[start : stop + 1] - ends[start]]
                 yield pa.RecordBatch.from_arrays(
@@ -203,8 +204,8 @@ def _join_pieces(pieces):
         for batch in batches:
             ids = batch.column("ids")
             ends, start = ids.offsets.to_numpy(), 0
-            while start < batch.num_rows:  # a few million ids at a time
-                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + 2_000_000, side="right")) - 1)
+            while start < batch.num_rows:  # some hundred thousand ids at a time
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + 500_000, side="right")) - 1)
                 part = ids.slice(start, stop - start)
                 named = pa.ListArray.from_arrays(pa.array(ends[start : stop + 1] - ends[start]), table.take(part.flatten()))
                 yield pa.RecordBatch.from_arrays(

@@ -1,8 +1,9 @@
 """Cut texts into words that a BPE tokenizer encodes independently of each other.
 
 A text is cut before every space or line feed that follows a character other than white
-space. Byte-level and word-end BPE never form a token across such a cut, so the ids of a
-text are the ids of its words, one after the other, and a word needs encoding only once.
+space, and before a sentence mark that follows a letter or digit. Byte-level and word-end BPE
+never form a token across such a cut, so the ids of a text are the ids of its words, one after
+the other, and a word needs encoding only once. Special tokens must not hold sentence marks.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import pyarrow.compute as pc
 
 #: Where the plain cut (before every space and line feed) would fall inside a run of white space.
 INSIDE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][ \n]"
-CUT = re.compile(r"(?<!\s)(?=[ \n])")
+CUT = re.compile(r"(?<!\s)(?=[ \n])|(?<=[^\W_])(?=[,.;:!?])")
+MARK_AFTER_WORD = r"([\p{L}\p{N}])([,.;:!?])"
 
 
 def _free_mark(texts: pa.Array) -> str:
@@ -32,6 +34,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     The words of a text, joined, are that text; an empty text is one empty word."""
     mark = _free_mark(texts)
     marked = pc.replace_substring(pc.replace_substring(texts, " ", mark + " "), "\n", mark + "\n")
+    marked = pc.replace_substring_regex(marked, MARK_AFTER_WORD, rf"\1{mark}\2")
     runs = pc.match_substring_regex(texts, INSIDE_RUN)
     if pc.any(runs).as_py():
         careful = [CUT.sub(mark, t.as_py()) for t in texts.filter(runs)]

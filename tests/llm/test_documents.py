@@ -172,3 +172,13 @@ def test_digests(documents, texts, tokenizers):
     row = next(r for r in bpe.encoded_and_decoded(documents, definition).collect() if r.doc_id == 4)
     ids = bpe.load_tokenizer(definition).encode(texts[4][1], add_special_tokens=False).ids
     assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+
+
+@pytest.mark.parametrize("text", ["", "ab cd", "abc", "one two three four five six"])
+def test_a_short_text_alone(spark, text):
+    """A table that holds nothing but one short text, and a column with a dot in its name."""
+    df = spark.createDataFrame([(7, text, 1)], "doc_id long, text string, `a.b` int")
+    grams = max(len(text.split()) - 4, min(len(text.split()), 1))
+    assert [tuple(r) for r in ngram_join.similar_documents(df).collect()] == [(7, grams, 7)]
+    assert [r.text for r in ngram_join.one_per_component(df).collect()] == [text]
+    assert [r.kept for r in line_dedup.repeated_lines(df).collect()] == [True] * bool(text)
