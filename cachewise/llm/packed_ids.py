@@ -129,13 +129,19 @@ class WordMemo:
         self.tokenizer, self.size, self.young, self.old = tokenizer, size, {}, {}
 
     def ids(self, words: list[str]) -> list[bytes]:
-        found = [self.young.get(w) or self.old.get(w) for w in words]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(missing, encode_words(self.tokenizer, [words[i] for i in missing])):
-            found[i] = ids
         if len(self.young) > self.size:
             self.young, self.old = {}, self.young
-        self.young.update(zip(words, found))
+        young, old = self.young, self.old
+        found, missing = list(map(young.get, words)), []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            ids = found[i] = old.get(words[i])
+            if ids is None:
+                missing.append(i)
+            else:
+                young[words[i]] = ids
+        new = [words[i] for i in missing]
+        for i, word, ids in zip(missing, new, encode_words(self.tokenizer, new)):
+            found[i] = young[word] = ids
         return found
 
 
