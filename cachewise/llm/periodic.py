@@ -195,6 +195,7 @@ def without_periodic_runs(documents: DataFrame, *, tile_words: int = TILE_WORDS)
         least.groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
         .agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
     )
+    # Texts with runs are a fixed share of the corpus, too many to broadcast at the sizes that matter.
     matched = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
-    found = texts.join(runs, matched, "left").select("doc_id", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"), "text")
+    found = texts.join(runs.hint("merge"), matched, "left").select("doc_id", F.coalesce("runs", F.array().cast(RUNS)).alias("runs"), "text")
     return found.mapInArrow(_cut, f"doc_id {kind}, runs {RUNS}, text string")
