@@ -26,15 +26,25 @@ def _first_run(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame,
     return landed, latest_per_key(extended_log(context.cache_log(spark, folder), answers), order="order")
 
 
+def _replace(landed: DataFrame, path: str, kept: DataFrame) -> None:
+    """Write ``kept``, rows of the landed records, in place of the part of them at ``path``."""
+    stored = materialize(kept.select(*[c for c in landed.columns if c != "outcome"]))
+    stored.write.mode("overwrite").parquet(path)
+
+
 def reject_retry(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Run the postings that failed once more, against the cache as the first run left it. What
-    succeeds joins the output and the cache log as batch 1; what fails again is in its rejects."""
+    succeeds joins the output and the cache log as batch 1; what fails again is in its rejects, and the
+    rejects of the first run lose the postings that were tried again."""
     root = out_root or scratch_path(spark, "reject-retry")
     landed, table = _first_run(spark, folder, root)
     failed = landed.filter(F.col("detail") == "failed").select("msg_seq", *POSTING_FIELDS)
     ask = service_caller(context.recorded_service(folder), call_log(root, 1))
     retried = enrich_typed(failed, table, ask, id_cols=("msg_seq",), seq=F.col("msg_seq"), max_record_bytes=MAX_RECORD_BYTES)
-    return write_run(retried, root, 1).select("msg_seq", "cache_key", "resolution", "seniority")
+    again = write_run(retried, root, 1)
+    others = landed.filter((F.col("outcome") == "reject") & (F.col("detail") != "failed"))
+    _replace(landed, f"{root}/records/batch_id=0/outcome=reject", others)
+    return again.select("msg_seq", "cache_key", "resolution", "seniority")
 
 
 def reprocess_topic(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -57,8 +67,8 @@ def reprocess_topic(spark: SparkSession, folder: str, out_root: str | None = Non
 
 def model_upgrade(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Ask a new model for every cached key that delivered postings used, and list the postings whose
-    level changes. The replaced entries and the corrected postings are written as batch 1, keys
-    without an answer to ``retries``."""
+    level changes. The replaced entries and the corrected postings are written as batch 1, and the
+    postings as they were leave the first run's output; keys without an answer go to ``retries``."""
     root = out_root or scratch_path(spark, "model-upgrade")
     landed, _ = _first_run(spark, folder, root)
     hits = landed.filter((F.col("outcome") == "output") & (F.col("resolution") == "cache"))
@@ -81,6 +91,10 @@ def model_upgrade(spark: SparkSession, folder: str, out_root: str | None = None)
     corrected.withColumn("seniority", F.col("new_seniority")).drop("new_seniority").write.mode("overwrite").partitionBy(
         "outcome"
     ).parquet(f"{root}/records/batch_id=1")
+    delivered = landed.filter(F.col("outcome") == "output")
+    known = join_per_key(delivered, replaced.select("cache_key", F.lit(True).alias("replaced")), "cache_key")
+    stale = F.coalesce(F.col("replaced"), F.lit(False)) & (F.col("resolution") == "cache")
+    _replace(landed, f"{root}/records/batch_id=0/outcome=output", known.filter(~stale))
     return spark.read.parquet(f"{root}/records/batch_id=1").select(
         "msg_seq", "cache_key", "old_seniority", F.col("seniority").alias("new_seniority")
     )

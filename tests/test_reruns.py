@@ -35,13 +35,20 @@ def test_reprocessing_changes_only_what_came_before_an_answer(spark, small, firs
     assert all(not r.seniority for r in asked)
 
 
+def _assert_each_message_once(spark, root, rows):
+    """Output and rejects together hold each decoded message once."""
+    found = [r.msg_seq for r in spark.read.parquet(f"{root}/records").filter("decoded").select("msg_seq").collect()]
+    assert sorted(found) == sorted(i for i, _ in rows)
+
+
 def test_failed_postings_are_retried(spark, small, first, scratch_dir):
     rows, _, after, levels, resolved = first
     again, _ = bf.enrich_rows([(i, f) for i, f in rows if resolved[i][1] == "failed"], after, levels)
     assert {r.msg_seq: tuple(r)[1:] for r in reruns.reject_retry(spark, small, scratch_dir).collect()} == again
+    _assert_each_message_once(spark, scratch_dir, rows)
 
 
-def test_a_new_model_corrects_cached_levels(spark, small, first):
+def test_a_new_model_corrects_cached_levels(spark, small, first, scratch_dir):
     rows, table, _, levels, resolved = first
     answers = {}
     for _, f in sorted(rows, key=lambda r: r[0]):
@@ -51,7 +58,8 @@ def test_a_new_model_corrects_cached_levels(spark, small, first):
         (i, k, level, answers[k]) for i, (k, how, level) in resolved.items()
         if how == "cache" and answers.get(k) and answers[k] != level
     }
-    assert {tuple(r) for r in reruns.model_upgrade(spark, small).collect()} == expected
+    assert {tuple(r) for r in reruns.model_upgrade(spark, small, scratch_dir).collect()} == expected
+    _assert_each_message_once(spark, scratch_dir, rows)
 
 
 def test_current_postings(spark, small, first):
