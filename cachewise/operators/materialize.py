@@ -4,17 +4,21 @@ Service answers are side effects: if two actions read the same lazy DataFrame, t
 service is called twice. :func:`materialize` writes the rows once as a table in the
 shared folder named by the session's ``spark.checkpoint.dir`` (never an executor-local
 copy), so later reads and lost executors do not repeat the calls. Such stage tables are
-deleted when the application ends, or earlier through :func:`release`.
+deleted when the application ends, or earlier through :func:`release` and :func:`temporary_tables`.
 """
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _own_tables: set[str] = set()
+_block = threading.local()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,6 +58,8 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     df.write.option("compression", "zstd").parquet(path)
     _own_tables.add(path)
+    if getattr(_block, "paths", None) is not None:
+        _block.paths.append(path)
     delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -64,6 +70,22 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     fs.deleteOnExit(hadoop_path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that :func:`materialize` stored in it on this
+    thread. A stream runs each micro-batch in such a block, so that it leaves none behind."""
+    outer, _block.paths = getattr(_block, "paths", None), []
+    try:
+        yield
+    finally:
+        for path in _block.paths:
+            hadoop_path, fs = _hadoop_path(spark, path)
+            fs.delete(hadoop_path, True)
+            fs.cancelDeleteOnExit(hadoop_path)
+            _own_tables.discard(path)
+        _block.paths = outer
+
+
 def release(*stored: DataFrame) -> None:
     """Delete the tables behind DataFrames returned by :func:`materialize`, for long-running
     jobs. Nothing may read them afterwards. Other DataFrames' files are left alone."""

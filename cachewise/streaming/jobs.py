@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cachewise.functions.keys import composite_key, utc_hour_start
 from cachewise.functions.records import POSTING_FIELDS, STATUS_OK, with_decoded_payload
 from cachewise.operators.cache import latest_per_key
-from cachewise.operators.materialize import materialize
+from cachewise.operators.materialize import materialize, temporary_tables
 from cachewise.plans.enrichment import OUTPUT_FIELDS, ServiceOptions, enrich_typed, service_caller, write_run
 from cachewise.sources import tables
 from cachewise.sources.files import clean_line, is_blank, split_lines, write_json_lines
@@ -120,13 +120,14 @@ def start_file_source(files: DataFrame, *, root: str, checkpoint: str, trigger=N
     root = root.rstrip("/")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        d = materialize(decoded_lines(df))
-        d.filter(F.col("status") != STATUS_OK).select("file_path", "line_no", "status", "line").write.mode(
-            "overwrite"
-        ).parquet(f"{root}/quarantine/batch_id={batch_id}")
-        d.select("file_path", "line_no", "status", *POSTING_FIELDS).write.mode("overwrite").parquet(
-            f"{root}/lines/batch_id={batch_id}"
-        )
+        with temporary_tables(df.sparkSession):
+            d = materialize(decoded_lines(df))
+            d.filter(F.col("status") != STATUS_OK).select("file_path", "line_no", "status", "line").write.mode(
+                "overwrite"
+            ).parquet(f"{root}/quarantine/batch_id={batch_id}")
+            d.select("file_path", "line_no", "status", *POSTING_FIELDS).write.mode("overwrite").parquet(
+                f"{root}/lines/batch_id={batch_id}"
+            )
 
     return start_query(files, batch, checkpoint, trigger)
 
@@ -149,6 +150,10 @@ def start_file_enrichment(
     seed_cache_log(seed_log, root)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        with temporary_tables(df.sparkSession):
+            enrich_files(df, batch_id)
+
+    def enrich_files(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         d = materialize(decoded_lines(df))
         ok = d.filter(F.col("status") == STATUS_OK)
