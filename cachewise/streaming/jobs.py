@@ -25,6 +25,7 @@ from cachewise.sources import tables
 from cachewise.sources.files import clean_line, is_blank, split_lines, write_json_lines
 from cachewise.streaming.cache_log import cache_log_before, seed_cache_log
 from cachewise.streaming.enrich_stream import recorded_calls
+from cachewise.streaming.replays import first_deliveries
 
 FILE_ID = ("file_path", "line_no")
 
@@ -73,13 +74,13 @@ def start_posting_source(
     state_partitions: int | None = None,
     files_per_batch: int | None = 1,
 ) -> StreamingQuery:
-    """Decode each new message once into ``postings/batch_id=<n>``, partitioned by
+    """Decode each new message once (:mod:`cachewise.streaming.replays`) into ``postings/batch_id=<n>``, partitioned by
     ``status``: the ``status=ok`` part is the decoded feed and the other parts are the
     rejects table, which keeps the raw payload. One write per micro-batch; with small
     triggers (the feed's default is 100 messages) ``files_per_batch`` keeps it to one
     file per status."""
     root = root.rstrip("/")
-    stream = messages.dropDuplicates(["msg_seq"])
+    stream = first_deliveries(messages)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         d = with_decoded_payload(df, "payload").select(
