@@ -3,7 +3,8 @@
 A *client* is any object with ``infer(requests) -> responses``: ``requests`` is a list of
 ``{"uuid", "company", "title"}`` dicts, ``responses`` a list of ``{"uuid", "seniority"}``
 dicts, and an exception means the whole call failed. A *client factory* is a picklable
-zero-argument callable; each task builds one client from it, never one per row.
+zero-argument callable; each task builds one client from it for each call that it keeps in
+flight, never one per row.
 
 :func:`call_service` sends a DataFrame of requests through ``mapInPandas``:
 
@@ -13,9 +14,10 @@ zero-argument callable; each task builds one client from it, never one per row.
 * a missing response or a failed call leaves the request unanswered; nothing is retried
   and the job carries on;
 * ``max_calls_per_second`` and ``concurrency`` bound the load on the service for the
-  whole job: the requests are spread over at most ``concurrency`` tasks, each task makes
-  one call at a time and starts at most ``max_calls_per_second // tasks`` calls in any
-  one-second window. Speculative execution must stay off for this stage, or a
+  whole job: with ``in_flight`` calls at a time in each task, the requests are spread over at most
+  ``concurrency // in_flight`` tasks, and each starts at most ``max_calls_per_second // tasks``
+  calls in any one-second window. Waiting for a slow service takes no core, so more calls in
+  flight finish sooner on the same cores. Speculative execution must stay off for this stage, or a
   speculative copy could exceed the cap.
 
 The answers are a side effect: materialise them once (see :func:`cachewise.operators.
@@ -25,8 +27,10 @@ materialize.materialize`) before more than one action reads them.
 from __future__ import annotations
 
 import collections
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 import pandas as pd
@@ -88,16 +92,18 @@ class _CallPacer:
     def __init__(self, per_second: int | None):
         self.per_second = per_second
         self.starts: collections.deque[float] = collections.deque()
+        self.turn = threading.Lock()
 
     def wait(self) -> None:
         if not self.per_second:
             return
-        if len(self.starts) >= self.per_second:
-            gap = self.starts[0] + 1.0 - time.monotonic()
-            if gap > 0:
-                time.sleep(gap + 0.001)
-            self.starts.popleft()
-        self.starts.append(time.monotonic())
+        with self.turn:
+            if len(self.starts) >= self.per_second:
+                gap = self.starts[0] + 1.0 - time.monotonic()
+                if gap > 0:
+                    time.sleep(gap + 0.001)
+                self.starts.popleft()
+            self.starts.append(time.monotonic())
 
 
 def _pack_calls(request_ids: list, batch_size: int) -> list[list[int]]:
@@ -129,6 +135,7 @@ def _call_partitions(
     client_factory: Callable[[], ServiceClient],
     batch_size: int,
     per_task_rate: int | None,
+    in_flight: int = 1,
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -136,32 +143,37 @@ def _call_partitions(
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx is not None else 0
         attempt = ctx.attemptNumber() if ctx is not None else 0
-        client = None
+        slot = threading.local()
         pacer = _CallPacer(per_task_rate)
         n_calls = 0
+
+        def ask(reqs: list[dict]) -> tuple:
+            if not hasattr(slot, "client"):
+                slot.client = client_factory()
+            pacer.wait()
+            started = pd.Timestamp.now(tz="UTC")
+            try:
+                responses, error = slot.client.infer(reqs) or [], None
+            except Exception as exc:  # a failed call leaves its requests unanswered
+                responses, error = [], f"{type(exc).__name__}: {exc}"
+            return responses, error, started, pd.Timestamp.now(tz="UTC")
+
+        pool = ThreadPoolExecutor(in_flight)
+        each = pool.map if in_flight > 1 else map
         for batch in batches:
             if batch.empty:
                 continue
-            if client is None:
-                client = client_factory()
             keys = batch["request_key"].tolist()
             ids = batch["request_id"].tolist()
             companies = batch["company"].tolist()
             titles = batch["title"].tolist()
             out = {c: [] for c in _OUT_COLUMNS}
-            for call in _pack_calls(ids, batch_size):
+            calls = _pack_calls(ids, batch_size)
+            requests = ([{"uuid": ids[i], "company": companies[i], "title": titles[i]} for i in call] for call in calls)
+            for call, (responses, error, started, finished) in zip(calls, each(ask, requests)):
                 call_id = (part << 32) | (attempt << 24) | n_calls
                 n_calls += 1
-                reqs = [{"uuid": ids[i], "company": companies[i], "title": titles[i]} for i in call]
-                pacer.wait()
-                started = pd.Timestamp.now(tz="UTC")
-                error = None
-                try:
-                    responses = client.infer(reqs) or []
-                except Exception as exc:  # a failed call leaves its requests unanswered
-                    responses, error = [], f"{type(exc).__name__}: {exc}"
-                finished = pd.Timestamp.now(tz="UTC")
-                if len(reqs) == 1:
+                if len(call) == 1:
                     by_id = {ids[call[0]]: responses[0]} if responses else {}
                 else:
                     by_id = {}
@@ -180,6 +192,7 @@ def _call_partitions(
                     out["call_started_at"].append(started)
                     out["call_finished_at"].append(finished)
             yield pd.DataFrame(out).astype({"seniority": "Int32", "call_id": "int64", "call_size": "int32"})
+        pool.shutdown()
 
     return run
 
@@ -192,14 +205,15 @@ def call_service(
     batch_size: int = 1,
     max_calls_per_second: int | None = None,
     concurrency: int | None = None,
+    in_flight: int = 1,
 ) -> DataFrame:
     """Send ``requests(request_key, request_id, company, title)`` to the service.
 
     One output row per request: ``request_key, request_id, call_id, call_size, seniority,
     answered, error, call_started_at, call_finished_at``. ``seniority`` is the level of the
     matched response (null when none) and ``answered`` is false exactly when there was no
-    response. The rows are computed lazily: materialise them before reuse. Calls are spread over
-    ``concurrency`` tasks, by default as many as the session has shuffle partitions.
+    response. The rows are computed lazily: materialise them before reuse. ``concurrency`` is by default
+    ``in_flight`` calls for each core, or for each shuffle partition if these are more.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
@@ -208,11 +222,16 @@ def call_service(
         F.col(request_key).cast("string").alias("request_key"), "request_id", "company", "title"
     )
     # A set number of tasks: left to adaptive execution, requests are so small that all would
-    # meet in one. With one call in flight per task, no more than ``tasks`` calls are ever in flight.
-    tasks = concurrency or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # meet in one.
+    session = requests.sparkSession
+    if concurrency:
+        in_flight = min(in_flight, concurrency)
+        tasks = concurrency // in_flight
+    else:
+        tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
     per_task = None
     if max_calls_per_second is not None:
         tasks = max(1, min(tasks, max_calls_per_second))
         per_task = max_calls_per_second // tasks
     reqs = reqs.repartition(tasks, "request_key")
-    return reqs.mapInPandas(_call_partitions(client_factory, batch_size, per_task), ANSWER_SCHEMA)
+    return reqs.mapInPandas(_call_partitions(client_factory, batch_size, per_task, in_flight), ANSWER_SCHEMA)

@@ -41,12 +41,13 @@ STATS_COLUMNS = (
 
 @dataclass
 class ServiceOptions:
-    """How to reach the service: a client factory (one client per task) and the load caps."""
+    """How to reach the service: a client factory, calls at a time in each task, and the load caps."""
 
     client_factory: Callable[[], ServiceClient]
     batch_size: int = 1
     max_calls_per_second: int | None = None
     concurrency: int | None = None
+    in_flight: int = 1
 
 
 def service_caller(
@@ -64,6 +65,7 @@ def service_caller(
             batch_size=options.batch_size,
             max_calls_per_second=options.max_calls_per_second,
             concurrency=options.concurrency,
+            in_flight=options.in_flight,
         )
         return store(calls).withColumnRenamed("request_key", "cache_key")
 

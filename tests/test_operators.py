@@ -247,3 +247,23 @@ def test_hit_overrides_own_level_but_cached_zero_is_a_miss(spark, cached):
     ).collect()[0]
     assert applied["hit"] == (cached != 0)
     assert applied["seniority"] == (cached if cached else 6)
+
+
+class _Slow:
+    """Answers after a tenth of a second, whoever asks."""
+
+    def infer(self, requests):
+        import time
+
+        time.sleep(0.1)
+        return [{"uuid": r["uuid"], "seniority": len(r["title"])} for r in requests]
+
+
+def test_calls_in_flight_overlap_in_a_task(spark):
+    reqs = spark.createDataFrame([(str(i), f"id{i}", "c", "t" * (i % 5)) for i in range(40)], "cache_key string, request_id string, company string, title string")
+    calls = call_service(reqs, _Slow, concurrency=8, in_flight=8).collect()
+    assert {(r.request_key, r.seniority) for r in calls} == {(str(i), i % 5) for i in range(40)}
+    events = sorted([(r.call_started_at, 1) for r in calls] + [(r.call_finished_at, -1) for r in calls])
+    open_calls = [sum(step for _, step in events[: i + 1]) for i in range(len(events))]
+    assert 4 <= max(open_calls) <= 8
+    assert (events[-1][0] - events[0][0]).total_seconds() < 2  # one after the other they would take 4
