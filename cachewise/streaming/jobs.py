@@ -22,8 +22,9 @@ from cachewise.operators.cache import latest_per_key
 from cachewise.operators.materialize import materialize, temporary_tables
 from cachewise.plans.enrichment import OUTPUT_FIELDS, ServiceOptions, enrich_typed, service_caller, write_run
 from cachewise.sources import tables
-from cachewise.sources.files import clean_line, is_blank, split_lines, write_json_lines
-from cachewise.streaming.cache_log import cache_log_before, seed_cache_log
+from cachewise.sources.files import clean_line, is_blank, with_line_numbers, write_json_lines
+from cachewise.streaming.cache_log import cache_log_before, compact_cache_log, seed_cache_log
+from cachewise.streaming.commits import run_once
 from cachewise.streaming.enrich_stream import recorded_calls
 from cachewise.streaming.replays import first_deliveries
 
@@ -107,11 +108,11 @@ def read_posting_rejects(spark: SparkSession, root: str) -> DataFrame:
 # -- landed files --------------------------------------------------------------------------
 
 
-def decoded_lines(files: DataFrame) -> DataFrame:
-    """Numbered, cleaned, non-blank lines of ``(file_path, file_modified, value)`` files,
-    decoded; ``line`` keeps the cleaned text for quarantine."""
-    lines = split_lines(files).withColumn("line", clean_line(F.col("line")))
-    return with_decoded_payload(lines.filter(~is_blank(F.col("line"))), "line")
+def decoded_lines(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of :func:`cachewise.sources.files.read_landing_files`, cleaned, decoded and
+    numbered; ``line`` keeps the cleaned text for quarantine. They are stored once."""
+    rows = lines.withColumn("row", F.monotonically_increasing_id()).withColumn("line", clean_line(F.col("line")))
+    return with_line_numbers(materialize(with_decoded_payload(rows, "line"))).filter(~is_blank(F.col("line")))
 
 
 def start_file_source(files: DataFrame, *, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -122,7 +123,7 @@ def start_file_source(files: DataFrame, *, root: str, checkpoint: str, trigger=N
 
     def batch(df: DataFrame, batch_id: int) -> None:
         with temporary_tables(df.sparkSession):
-            d = materialize(decoded_lines(df))
+            d = decoded_lines(df)
             d.filter(F.col("status") != STATUS_OK).select("file_path", "line_no", "status", "line").write.mode(
                 "overwrite"
             ).parquet(f"{root}/quarantine/batch_id={batch_id}")
@@ -141,22 +142,23 @@ def start_file_enrichment(
     service: ServiceOptions,
     seed_log: DataFrame,
     trigger=None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """The file deployment: each new file's lines are decoded and enriched in landing
     order (``file_modified, file_path, line_no``) against the cache as extended by earlier
     batches; answers are appended to the cache log, undecodable lines quarantined in the
     rejects, and the enriched postings landed as JSON-lines files in
-    ``landed/batch_id=<n>``. In production use ``trigger={"processingTime": "1 minute"}``."""
+    ``landed/batch_id=<n>``. The cache log is compacted before every ``compact_every``-th batch,
+    and readers see whole batches (:mod:`cachewise.streaming.commits`). In production use ``trigger={"processingTime": "1 minute"}``."""
     root = root.rstrip("/")
     seed_cache_log(seed_log, root)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        with temporary_tables(df.sparkSession):
-            enrich_files(df, batch_id)
+    own_log_parts: list[tuple[int, str]] = []
 
     def enrich_files(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        d = materialize(decoded_lines(df))
+        if batch_id and batch_id % compact_every == 0:
+            compact_cache_log(spark, root, batch_id - 1, own_log_parts)
+        d = decoded_lines(df)
         ok = d.filter(F.col("status") == STATUS_OK)
         bad = d.filter(F.col("status") != STATUS_OK).select(*FILE_ID, "status", F.col("line").alias("payload"))
         keys = materialize(ok.select(composite_key().alias("cache_key")).distinct())
@@ -174,8 +176,9 @@ def start_file_enrichment(
             landed.filter(F.col("outcome") == "output").select(*FILE_ID, *OUTPUT_FIELDS),
             f"{root}/landed/batch_id={batch_id}",
         )
+        own_log_parts.append((batch_id, f"{root}/cache_log/batch_id={batch_id}"))
 
-    return start_query(files, batch, checkpoint, trigger)
+    return start_query(files, lambda df, n: run_once(df, n, root, enrich_files), checkpoint, trigger)
 
 
 # -- first-seen deduplication --------------------------------------------------------------
