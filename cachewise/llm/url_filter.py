@@ -4,10 +4,14 @@ A Bloom filter of the listed keys also passes some keys that are not listed. Sin
 that the corpus can ask for is known, those are found and put in a second filter, the listed
 keys that this one passes by mistake in a third, and so on until none is left. Going through
 the levels then tells listed from unlisted keys without error and without a join.
+
+A list is cut by hash into parts whose filters have a bounded size. Each part has its own cascade, and
+the URLs pass through one part after the other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +26,10 @@ from cachewise.sources.tables import read_table
 
 BITS_PER_KEY = 10
 HASHES = 4
-#: Larger lists are joined instead of being sent to every task.
+#: The largest first filter of a part of the list, as every task loads it.
 MAX_FILTER_BYTES = 64 << 20
+#: The place of a key in its URL's list of keys, if none is listed.
+NOWHERE = np.iinfo(np.int32).max
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Top-level and language rules of a small web corpus: (host, path, verdict).
@@ -83,61 +89,69 @@ class Cascade:
         return listed
 
 
-def _level_bits(keys: DataFrame, level: int, count: int) -> np.ndarray:
-    """One level's filter: tasks set their keys' bits, and the bytes are combined by position."""
-    size = max(64, -(-count * BITS_PER_KEY // 8))
+def bits_per_key(listed: int, others: int) -> int:
+    """Bits for each listed key, enough that no more of the ``others`` pass by mistake than there are
+    listed keys. So every level stays as small as the list, however many keys the corpus has."""
+    return max(BITS_PER_KEY, math.ceil(HASHES * (others / max(listed, 1)) ** (1 / HASHES)))
+
+
+def _level_bits(keys: DataFrame, level: int, bits: int) -> np.ndarray:
+    """One level's filter: tasks set their keys' bits, and words of 64 bits are combined by position."""
+    words = max(8, -(-bits // 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = Cascade.positions(batch.column("hash").to_numpy(), level, size * 8).ravel()
-            byte, inverse = np.unique((at >> np.uint64(3)).astype(np.int64), return_inverse=True)
-            value = np.zeros(len(byte), np.int32)
-            np.bitwise_or.at(value, inverse, 1 << (at & np.uint64(7)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(byte), pa.array(value)], names=["byte", "value"])
+            at = Cascade.positions(batch.column("hash").to_numpy(), level, words * 64).ravel()
+            word, inverse = np.unique((at >> np.uint64(6)).astype(np.int64), return_inverse=True)
+            value = np.zeros(len(word), np.uint64)
+            np.bitwise_or.at(value, inverse, np.uint64(1) << (at & np.uint64(63)))
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(value.view(np.int64))], names=["word", "value"])
 
-    rows = keys.mapInArrow(run, "byte long, value int").groupBy("byte").agg(F.bit_or("value").alias("value")).toArrow()
-    bits = np.zeros(size, np.uint8)
-    bits[rows["byte"].to_numpy()] = rows["value"].to_numpy()
-    return bits
+    rows = keys.mapInArrow(run, "word long, value long").groupBy("word").agg(F.bit_or("value").alias("value")).toArrow()
+    filled = np.zeros(words, "<i8")
+    filled[rows["word"].to_numpy()] = rows["value"].to_numpy()
+    return filled.view(np.uint8)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """Levels for the ``hash`` values of ``listed`` that are exact for all of ``universe``. Both hold
-    distinct values; the filters' size follows the number of listed keys."""
+    distinct values; the filters' size follows the number of listed keys (:func:`bits_per_key`)."""
     cascade = Cascade()
     inside, outside = listed, universe.join(listed, "hash", "left_anti")
-    count = inside.count()
+    count, others = inside.count(), universe.count()
     while count:
         level = len(cascade.levels)
-        cascade.levels.append(_level_bits(inside, level, count))
+        cascade.levels.append(_level_bits(inside, level, count * bits_per_key(count, others)))
 
         def mistaken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array(cascade.passes(batch.column("hash").to_numpy(), level)))
 
         passed = materialize(outside.mapInArrow(mistaken, "hash long"))
-        inside, outside, count = passed, inside, passed.count()
+        inside, outside, count, others = passed, inside, passed.count(), count
     return cascade
 
 
-def _judge(verdicts: list[str], cascades: list[Cascade]):
+def _judge(cascades: list[Cascade], part: int, parts: int):
+    """Compare what was found so far (``place`` and ``listed_as``) with the first listed key of this part."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("hashes")
             hashes = lists.flatten().to_numpy()
             owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
             place = np.arange(len(hashes)) - np.searchsorted(owner, owner)
-            best = np.full(batch.num_rows, np.iinfo(np.int32).max, np.int32)
-            verdict = np.full(batch.num_rows, -1)
+            here = np.flatnonzero(hashes % parts == part)
+            best = batch.column("place").to_numpy()
+            verdict = batch.column("listed_as").to_numpy()
             for k, cascade in enumerate(cascades):
-                hit = np.flatnonzero(cascade.contains(hashes))[::-1]  # the first of a row is set last
-                found = np.full(batch.num_rows, np.iinfo(np.int32).max, np.int32)
+                hit = here[cascade.contains(hashes[here])][::-1]  # the first of a row is set last
+                found = np.full(batch.num_rows, NOWHERE, np.int32)
                 found[owner[hit]] = place[hit]
-                verdict[found < best] = k
+                verdict = np.where(found < best, np.int32(k), verdict)
                 best = np.minimum(best, found)
-            named = pa.array([verdicts[k] if k >= 0 else None for k in verdict], pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(best, mask=verdict < 0), named], names=[*batch.schema.names, "place", "listed_as"]
+            yield batch.set_column(batch.num_columns - 2, "place", pa.array(best)).set_column(
+                batch.num_columns - 1, "listed_as", pa.array(verdict)
             )
 
     return run
@@ -164,29 +178,25 @@ def judge_urls(
         pages.select("page_id", host.alias("host"), path.alias("path"))
         .withColumn("keys", rule_keys("host", "path", lengths) if lengths else F.array().cast("array<string>"))
     )
-    if known.count() * BITS_PER_KEY > max_filter_bytes * 8:
-        return _judge_by_join(asked, known, otherwise)
     universe = materialize(asked.select(F.explode("keys").alias("key")).select(F.xxhash64("key").alias("hash")).distinct())
     verdicts = sorted(r[0] for r in known.select("verdict").distinct().collect())
-    cascades = [build_cascade(known.filter(F.col("verdict") == v).select("hash").distinct(), universe) for v in verdicts]
-    hashed = asked.withColumn("hashes", F.transform("keys", lambda k: F.xxhash64(k)))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in hashed.schema)
-    judged = hashed.mapInArrow(_judge(verdicts, cascades), f"{kinds}, place int, listed_as string")
-    return judged.select(
-        "page_id", "host", "path", F.get("keys", "place").alias("rule"),
-        F.coalesce("listed_as", F.lit(otherwise)).alias("verdict"),
+    size = known.count()
+    parts = max(1, -(-size * bits_per_key(size, universe.count()) // (max_filter_bytes * 8)))
+    judged = asked.withColumn("hashes", F.transform("keys", lambda k: F.xxhash64(k))).withColumns(
+        {"place": F.lit(int(NOWHERE)), "listed_as": F.lit(-1)}
     )
-
-
-def _judge_by_join(asked: DataFrame, known: DataFrame, otherwise: str) -> DataFrame:
-    """The same for lists too long to send to every task: join each distinct URL's keys."""
-    found = (
-        asked.select("host", "path", "keys").distinct()
-        .select("host", "path", F.posexplode("keys").alias("place", "key")).join(known.select("key", "verdict"), "key")
-        .groupBy("host", "path").agg(F.min(F.struct("place", "key", "verdict")).alias("best"))
-    )
-    return asked.join(found, ["host", "path"], "left").select(
-        "page_id", "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
+    for part in range(parts):
+        inside = F.pmod("hash", F.lit(parts)) == part
+        cascades = [
+            build_cascade(known.filter(inside & (F.col("verdict") == v)).select("hash").distinct(), universe.filter(inside))
+            for v in verdicts
+        ]
+        judged = judged.mapInArrow(_judge(cascades, part, parts), judged.schema)
+        if part + 1 < parts:  # no task has the filters of two parts in memory
+            judged = materialize(judged)
+    named = F.get(F.array(*[F.lit(v) for v in verdicts]).cast("array<string>"), F.col("listed_as"))
+    return judged.select(
+        "page_id", "host", "path", F.get("keys", "place").alias("rule"), F.coalesce(named, F.lit(otherwise)).alias("verdict")
     )
 
 

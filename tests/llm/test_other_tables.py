@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import numpy as np
@@ -26,7 +27,7 @@ def test_vector_search_is_exact(spark, monkeypatch):
     assert got == expected
 
 
-@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 0], ids=["cascade", "join"])
+@pytest.mark.parametrize("max_filter_bytes", [1 << 20, 2], ids=["one part", "several parts"])
 def test_url_rules(spark, max_filter_bytes):
     cases = {
         "http://A.org/x": ("a.org", "/x", "org/", "allow"),
@@ -47,6 +48,21 @@ def test_url_rules(spark, max_filter_bytes):
     assert url_filter.judge_urls(pages, rules.limit(0), max_filter_bytes=max_filter_bytes).filter("verdict = 'allow'").count() == len(rows)
 
 
+def test_long_rule_lists(spark):
+    """Against a plain search for the longest fitting rule, on made-up hosts and paths."""
+    rng = random.Random(3)
+    hosts = [f"{a}{b}.test" for a in ("", "a.", "b.a.", "c.") for b in range(30)]
+    rules = {(rng.choice(hosts), "/" + "x" * rng.randrange(3) + rng.choice(["", "/"])): rng.choice(["allow", "block"]) for _ in range(300)}
+    urls = [(rng.choice(["", "w."]) + rng.choice(hosts), "/" + "x" * rng.randrange(4) + rng.choice(["", "/", "/y"])) for _ in range(2000)]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}") for i, (h, p) in enumerate(urls)], "page_id long, url string")
+    table = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], "host string, path string, verdict string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, table, otherwise="none", max_filter_bytes=150).collect()}
+    for i, (host, path) in enumerate(urls):
+        fitting = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
+        best = max(fitting, key=lambda r: (len(r[0] + r[1]), len(r[0])), default=None)
+        assert got[i] == (("".join(best), rules[best]) if best else (None, "none"))
+
+
 def test_cascade_has_no_mistakes(spark):
     listed, universe = spark.range(0, 3000, 3).toDF("hash"), spark.range(3000).toDF("hash")
     cascade = url_filter.build_cascade(listed, universe)
