@@ -142,6 +142,25 @@ def run_stats(records: DataFrame, answers: DataFrame, batch_id: int) -> DataFram
     )
 
 
+def waiting_times() -> Column:
+    """A sketch of how long requests waited for their call, in microseconds. It stays small however many
+    calls there are, and sketches of several batches can be merged."""
+    waited = F.unix_micros("call_finished_at") - F.unix_micros("call_started_at")
+    return F.kll_sketch_agg_bigint(waited).alias("waiting_times")
+
+
+def waiting_time_quantiles(spark, root: str, shares: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """``(share, waited_ms)`` over all batches landed under ``root``: that share of the requests had their
+    answer within the time. Reads one row per batch, never the calls. Without any request, no rows."""
+    merged = spark.read.parquet(f"{root.rstrip('/')}/stats").filter(F.col("requests") > 0) \
+        .agg(F.kll_merge_agg_bigint("waiting_times").alias("sketch"), F.sum("requests").alias("requests"))
+    quantiles = [
+        F.struct(F.lit(float(s)).alias("share"), (F.kll_sketch_get_quantile_bigint("sketch", F.lit(float(s))) / 1000).alias("waited_ms"))
+        for s in shares
+    ]
+    return merged.filter(F.col("requests") > 0).select(F.inline(F.array(*quantiles)))
+
+
 def _records(
     e: Enrichment,
     not_decoded: DataFrame | None,
@@ -290,9 +309,9 @@ def write_run(
     result.records.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/records/{part}")
     hook(batch_id, "records")
     landed = result.records.sparkSession.read.parquet(f"{root}/records/{part}")
-    run_stats(landed, result.enrichment.answers, batch_id).drop("batch_id").write.mode("overwrite").parquet(
-        f"{root}/stats/{part}"
-    )
+    answers = result.enrichment.answers
+    stats = run_stats(landed, answers, batch_id).drop("batch_id")
+    stats.crossJoin(answers.agg(waiting_times())).write.mode("overwrite").parquet(f"{root}/stats/{part}")
     hook(batch_id, "stats")
     return landed
 
