@@ -44,3 +44,9 @@ def small(data_root) -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-")
+
+
+@pytest.fixture(scope="session")
+def tables_in():
+    """The names of the stage tables in a checkpoint folder."""
+    return lambda folder: {n for n in os.listdir(folder.removeprefix("file:")) if n.startswith("stage-")}
