@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cachewise.llm import bpe, decontamination, line_dedup, ngram_join, packed_ids, quality
-from cachewise.operators.materialize import scratch_path
+from cachewise.operators.materialize import checkpoint_root, scratch_path
 
 SCHEMA = "doc_id long, text string, ids string, n int"
 
@@ -182,3 +182,12 @@ def test_a_short_text_alone(spark, text):
     assert [tuple(r) for r in ngram_join.similar_documents(df).collect()] == [(7, grams, 7)]
     assert [r.text for r in ngram_join.one_per_component(df).collect()] == [text]
     assert [r.kept for r in line_dedup.repeated_lines(df).collect()] == [True] * bool(text)
+
+
+@pytest.mark.parametrize("compare", [line_dedup.repeated_lines])
+def test_tables_that_the_result_does_not_read_are_deleted(spark, documents, tables_in, compare):
+    before = tables_in(checkpoint_root(spark))
+    result = compare(documents)
+    left = tables_in(checkpoint_root(spark)) - before
+    assert len(left) <= 3  # the texts' hashes, their components and those of overlapping groups
+    assert result.count() > 0
