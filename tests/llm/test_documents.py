@@ -184,7 +184,7 @@ def test_a_short_text_alone(spark, text):
     assert [r.kept for r in line_dedup.repeated_lines(df).collect()] == [True] * bool(text)
 
 
-@pytest.mark.parametrize("compare", [line_dedup.repeated_lines])
+@pytest.mark.parametrize("compare", [line_dedup.repeated_lines, ngram_join.similar_documents])
 def test_tables_that_the_result_does_not_read_are_deleted(spark, documents, tables_in, compare):
     before = tables_in(checkpoint_root(spark))
     result = compare(documents)
