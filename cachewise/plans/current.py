@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cachewise.functions.keys import composite_key
 from cachewise.functions.records import POSTING_FIELDS, STATUS_OK
 from cachewise.operators.materialize import materialize, scratch_path
 from cachewise.plans import context
@@ -28,7 +29,8 @@ def current_postings(spark: SparkSession, folder: str, out_root: str | None = No
     def placed(rows: DataFrame, source: str, position, payload, path=F.lit(""), line=F.lit(0)) -> DataFrame:
         return rows.select(
             F.lit(source).alias("source"), position.cast("long").alias("position"), path.alias("file_path"),
-            line.cast("int").alias("line_no"), "status", *POSTING_FIELDS, payload.alias("payload"),
+            line.cast("int").alias("line_no"), "status", *POSTING_FIELDS,
+            F.when(F.col("status") != STATUS_OK, payload).alias("payload"),  # only rejects show it
         )
 
     archive = archive_postings(spark, folder).withColumn("status", F.lit(STATUS_OK))
@@ -46,8 +48,10 @@ def current_postings(spark: SparkSession, folder: str, out_root: str | None = No
         seq=F.struct(*PLACE),
         not_decoded=records.filter(F.col("status") != STATUS_OK),
     )
-    shown = ["source", "cache_key", *[f for f in POSTING_FIELDS if f != "uuid"]]
     output = write_run(run, root, 0).filter((F.col("outcome") == "output") & F.col("uuid").isNotNull())
-    latest = output.groupBy("uuid").agg(F.max_by(F.struct(*shown), F.struct(*PLACE)).alias("p")).select("uuid", "p.*")
-    latest.write.mode("overwrite").parquet(f"{root}/current")
+    # The place comes first, so the largest struct is the last record. The key follows from the other fields.
+    shown = [f for f in POSTING_FIELDS if f != "uuid"]
+    latest = output.groupBy("uuid").agg(F.max(F.struct(*PLACE, *shown)).alias("p"))
+    latest.select("uuid", "p.source", composite_key("p.company", "p.title").alias("cache_key"), *[f"p.{f}" for f in shown]) \
+        .write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/current")
     return spark.read.parquet(f"{root}/current")

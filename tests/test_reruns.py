@@ -102,3 +102,11 @@ def test_reports_read_a_landed_run(spark, small, scratch_dir, monkeypatch):
     monkeypatch.setattr(postings, "posting_run", None)  # a new run would fail
     assert sum(r["rows"] for r in postings.level_distribution(spark, small, scratch_dir).collect()) == output
     assert sum(r.enriched for r in postings.company_coverage(spark, small, scratch_dir).collect()) == output
+
+
+def test_landed_records_are_stored_small(spark, small, scratch_dir):
+    current.current_postings(spark, small, scratch_dir)
+    for table in ("records", "current"):
+        files = [os.path.join(d, n) for d, _, names in os.walk(f"{scratch_dir}/{table}") for n in names if n.endswith(".parquet")]
+        groups = [pq.ParquetFile(f).metadata for f in files]
+        assert {m.row_group(0).column(0).compression for m in groups if m.num_row_groups} == {"ZSTD"}
