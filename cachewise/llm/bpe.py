@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachewise.llm.batches import text_column, text_slices
+from cachewise.llm.batches import memory_returned, text_column, text_slices
 from cachewise.llm.words import cut_words, spread
 from cachewise.shipping import ensure_importable
 from cachewise.sources.tables import read_table
@@ -73,6 +73,7 @@ def _unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
 def _cut(buckets: int, block_bytes: int, with_words: bool):
     """Rows of either the distinct words of each block by bucket, or its word numbers."""
 
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(text_slices(batches, "text", block_bytes)):
@@ -127,6 +128,7 @@ def _column(data: bytes) -> pa.Array:
 
 
 def _encode(definition):
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
         known: dict[str, bytes] = {}  # every word that hashes to this partition
@@ -146,6 +148,7 @@ def _encode(definition):
     return run
 
 
+@memory_returned
 def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -199,6 +202,7 @@ def encode_documents(documents: DataFrame, definition: str, *, block_bytes: int
 
 
 def _join_pieces(pieces):
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces.value, pa.string())
         for batch in batches:

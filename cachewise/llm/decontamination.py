@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cachewise.llm.batches import text_column, text_slices
+from cachewise.llm.batches import memory_returned, text_column, text_slices
 from cachewise.operators.materialize import materialize
 from cachewise.shipping import ensure_importable
 from cachewise.sources.tables import read_table
@@ -79,6 +79,7 @@ def pattern_searches(patterns: list[bytes]) -> list[PatternSearch]:
 
 
 def _scan(items: list[tuple[str, str]], size: int):
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners = defaultdict(list)
         for item, text in items:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cachewise.llm.batches import text_column, text_slices
+from cachewise.llm.batches import memory_returned, text_column, text_slices
 from cachewise.llm.bpe import encode_words, load_tokenizer, tokenizer_file
 from cachewise.llm.words import cut_words, spread
 from cachewise.operators.materialize import delete_at_exit, materialize, scratch_path
@@ -149,6 +149,7 @@ _memos: dict[int, WordMemo] = {}
 
 
 def _write(folder: str, definition, bits: int, end_id: int):
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
         memo = _memos.setdefault(id(tokenizer), WordMemo(tokenizer))
@@ -200,6 +201,7 @@ def write_ids(documents: DataFrame, folder: str, definition: str, *, end_id: int
 
 
 def _read(folder: str):
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         for row in (r for b in batches for r in b.to_pylist()):

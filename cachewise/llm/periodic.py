@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cachewise.llm.batches import mix, text_column, text_slices
+from cachewise.llm.batches import memory_returned, mix, text_column, text_slices
 from cachewise.operators.materialize import materialize
 from cachewise.shipping import ensure_importable
 
@@ -130,6 +130,7 @@ def text_fragments(codes: np.ndarray, counts: np.ndarray, tile_words: int = TILE
 
 
 def _fragments(tile_words: int):
+    @memory_returned
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 4 * tile_words):
             words, counts = split_words(text_column(batch, "text"))
@@ -155,6 +156,7 @@ def _joined(fragments: DataFrame) -> DataFrame:
     return numbered.groupBy(*keys, "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
+@memory_returned
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text", 4 << 20):
         words, counts = split_words(text_column(batch, "text"))
